@@ -73,3 +73,12 @@ def workspace(spark: SparkSession, data_dir: str) -> Workspace:
             ws = Workspace(spark, data_dir)
             _WORKSPACES[key] = ws
         return ws
+
+
+def forget_workspaces() -> None:
+    """Drops the in-process record of workspaces, so the next job builds afresh.
+
+    Written tables stay on disk; only the reuse within this process ends.
+    """
+    with _LOCK:
+        _WORKSPACES.clear()
