@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.effects import ALL_TERMS, EffectsModel, fit, lambda_grid
+from ratecraft.operators.effects import ALL_TERMS, EffectsModel, fit, lambda_grid, predict
 from ratecraft.operators.evaluate import best_lambda, score_curves
 from ratecraft.operators.facts import FACT_COLUMNS
 from ratecraft.operators.splits import Draw, split_holdout
@@ -194,24 +194,34 @@ def leaderboard(ws: Workspace) -> DataFrame:
     return ws.memo(("leaderboard",), build)
 
 
-def final_model(ws: Workspace) -> EffectsModel:
-    """Mean and four effects refitted on all of dev at model 6's lambda."""
+def final_model(ws: Workspace) -> EffectsModel | None:
+    """Mean and four effects refitted on all of dev at model 6's lambda.
+
+    None when model 6 has no best lambda (its whole curve is null, as when a
+    test week never occurs in train): there is then no final model to fit.
+    """
 
     def build():
         lam = final_lambda(ws)
         if lam is None:
-            raise ValueError("model 6 has no best lambda: its whole tuning curve is null")
+            return None
         return fit(validation_split(ws).kept, ALL_TERMS, [lam], store=ws.store, prefix="final")
 
     return ws.memo(("final_model",), build)
 
 
+FINAL_TABLE_SCHEMA = "term string, key bigint, effect double, n bigint, lambda double"
+
+
 def final_model_table(ws: Workspace) -> DataFrame:
     """The final model as ``(term, key, effect, n)`` rows, written with its lambda."""
 
     def build():
         model = final_model(ws)
-        rows = model.long_form(ws.spark).withColumn("lambda", F.lit(model.lambdas[0]))
+        if model is None:
+            rows = ws.spark.createDataFrame([], FINAL_TABLE_SCHEMA)
+        else:
+            rows = model.long_form(ws.spark).withColumn("lambda", F.lit(model.lambdas[0]))
         return ws.store.write(rows, "final_model")
 
     return ws.memo(("final_model_table",), build)
@@ -220,10 +230,28 @@ def final_model_table(ws: Workspace) -> DataFrame:
 def final_validation_score(ws: Workspace) -> DataFrame:
     """``(lambda, n, n_null, rmse)`` of the final model on the validation rows."""
     model = final_model(ws)
-    curve = score_curves(model, validation_split(ws).held, {FINAL_MODEL: 4})
+    held = validation_split(ws).held
+    if model is None:
+        return held.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(None).cast("double").alias("lambda"),
+            F.col("n").cast("bigint").alias("n"),
+            F.col("n").cast("bigint").alias("n_null"),
+            F.lit(None).cast("double").alias("rmse"),
+        )
+    curve = score_curves(model, held, {FINAL_MODEL: 4})
     return curve.select("lambda", "n", "n_null", "rmse")
 
 
+def final_predictions(ws: Workspace) -> DataFrame:
+    """Validation rows with the final model's prediction (null without a final model)."""
+    model = final_model(ws)
+    held = validation_split(ws).held
+    keep = ["user_id", "movie_id", "rating", "ts"]
+    if model is None:
+        return held.select(*keep, F.lit(None).cast("double").alias("pred"))
+    return predict(model, held, keep=keep)
+
+
 def ratings_to_final_score(ws: Workspace) -> DataFrame:
     """The six-model leaderboard plus the final validation score as model 7."""
     final_model_table(ws)

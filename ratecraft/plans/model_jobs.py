@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators.effects import fit, predict
+from ratecraft.operators.effects import fit
 from ratecraft.operators.evaluate import score_curves
 from ratecraft.plans import analysis as A
 from ratecraft.plans.facts_sql import with_facts
@@ -237,10 +237,7 @@ def final_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_validation_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row predictions of the final model on the validation rows."""
-    ws = workspace(spark, data_dir)
-    rows = A.validation_split(ws).held
-    out = predict(A.final_model(ws), rows, keep=["user_id", "movie_id", "rating", "ts"])
-    return out
+    return A.final_predictions(workspace(spark, data_dir))
 
 
 def ratings_to_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
