@@ -72,12 +72,13 @@ def enrich(ratings: DataFrame, movies: DataFrame, check_catalogue_size: bool = T
     chosen catalogue row by movie_id (no match gives null title and genres),
     with the release year from the title and the time keys from ts.
     """
-    catalogue = choose_titles(movies)
+    # The release year depends on the title only: read it once per movie, not
+    # once per rating.
+    catalogue = choose_titles(movies).withColumn("release_year", release_year("title"))
     if check_catalogue_size:
         catalogue, _ = measured_broadcast(
             catalogue, CATALOGUE_BROADCAST_ROWS, CATALOGUE_BROADCAST_BYTES
         )
     rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating", "ts")
     facts = rated.join(catalogue, "movie_id", "left")
-    facts = facts.withColumn("release_year", release_year("title"))
     return with_time_keys(facts).select(*FACT_COLUMNS)

@@ -60,7 +60,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads one of the rating tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Gives a scan at least as many partitions as the cluster has task slots.
+
+    A large table arrives in many files and row groups and is left alone. A
+    table stored as one or two row groups would otherwise run every later
+    per-row stage in one or two tasks; it is spread round-robin instead.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
