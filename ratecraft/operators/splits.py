@@ -80,7 +80,7 @@ def numbered_copies(df: DataFrame, columns: list[str]) -> DataFrame:
     few = grouped.where(F.col("_c") <= COPY_CHUNK).select(
         *columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_c") - 1)).alias("_copy")
     )
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    parts = _shuffle_partitions(df)
     many = (
         grouped.where(F.col("_c") > COPY_CHUNK)
         .select(
@@ -104,6 +104,14 @@ def numbered_copies(df: DataFrame, columns: list[str]) -> DataFrame:
     return few.unionByName(many)
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return max(df.sparkSession.sparkContext.defaultParallelism, 1)
+
+
 def _bucket_bits(n: int, strata: int) -> int:
     per = max(n // max(strata, 1), 1)
     bits = math.ceil(math.log2(max(per / TARGET_BOUNDARY_ROWS, 1)))
@@ -138,15 +146,18 @@ class Draw:
             }
         ).withColumn("_bucket", F.shiftright(F.col("_key"), 64 - bits))
         self.keyed = store.write(keyed, f"{name}_keyed") if store is not None else keyed
-        self._sizes = None
+        self._counts: dict[int, int] | None = None
+
+    def _stratum_counts(self) -> dict[int, int]:
+        if self._counts is None:
+            rows = self.keyed.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n")).collect()
+            self._counts = {r["_stratum"]: int(r["n"]) for r in rows}
+        return self._counts
 
     def strata_sizes(self) -> DataFrame:
         """``(stratum, lo, hi, n, n_drawn)``: one row per stratum."""
         spark = self.keyed.sparkSession
-        counts = {
-            r["_stratum"]: int(r["n"])
-            for r in self.keyed.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
+        counts = self._stratum_counts()
         rows = [
             (s, lo, hi, counts.get(s, 0), draw_size(counts.get(s, 0), self.p))
             for s, lo, hi in self.strata
