@@ -72,10 +72,17 @@ def strata_table(breaks: list[float]) -> list[tuple[int, float, float]]:
     return [(i, breaks[i - 1], breaks[i]) for i in range(1, len(breaks))]
 
 
-def numbered_copies(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per input row: the content columns and ``_copy``, its number among
-    identical rows (0, 1, ...). Identical rows are interchangeable, so the
-    numbering is the same on every run."""
+def numbered_copies(df: DataFrame, identity: list[str], carried: list[str] | None = None) -> DataFrame:
+    """One row per input row: its columns and ``_copy``, its number among rows with
+    the same ``identity`` (0, 1, ...).
+
+    Rows with equal identity are interchangeable, so the numbering is the same
+    on every run. ``carried`` columns must be determined by the identity (as a
+    fact's title is by its movie); they are grouped along, which keeps the
+    aggregate a hash aggregate with a count as its only buffer.
+    """
+    carried = [c for c in (carried or []) if c not in identity]
+    columns = identity + carried
     grouped = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_c"))
     few = grouped.where(F.col("_c") <= COPY_CHUNK).select(
         *columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_c") - 1)).alias("_copy")
@@ -90,7 +97,7 @@ def numbered_copies(df: DataFrame, columns: list[str]) -> DataFrame:
                 F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_c") - 1) / COPY_CHUNK).cast("bigint"))
             ).alias("_chunk"),
         )
-        .repartition(parts, *columns, "_chunk")
+        .repartition(parts, *identity, "_chunk")
         .select(
             *columns,
             F.explode(
@@ -129,16 +136,21 @@ class Draw:
         target: str = "rating",
         store: TableStore | None = None,
         name: str = "draw",
+        identity: list[str] | None = None,
     ):
         if not 0 <= p <= 1:
             raise ValueError("p must lie in [0, 1]")
         self.p, self.seed, self.target = p, seed, target
         self.columns = list(df.columns)
+        # Columns that tell rows apart; the rest must follow from them.
+        self.identity = list(identity) if identity else list(self.columns)
+        if target not in self.identity:
+            raise ValueError("the stratification target must be an identity column")
         self.breaks, self.n = strata_breaks(df, target)
         self.strata = strata_table(self.breaks)
         bits = _bucket_bits(self.n, len(self.strata))
-        copies = numbered_copies(df, self.columns)
-        key = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in self.columns], F.col("_copy"))
+        copies = numbered_copies(df, self.identity, self.columns)
+        key = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in self.identity], F.col("_copy"))
         keyed = copies.withColumns(
             {
                 "_stratum": stratum_of(F.col(target), self.breaks),
@@ -203,7 +215,7 @@ class Draw:
         outside = j.where(cut.isNull() | (F.col("_bucket") != cut)).withColumn(
             "_drawn", F.coalesce(F.col("_bucket") < cut, F.lit(False))
         )
-        order = [F.col("_key")] + [F.col(c).asc_nulls_first() for c in self.columns] + [F.col("_copy")]
+        order = [F.col("_key")] + [F.col(c).asc_nulls_first() for c in self.identity] + [F.col("_copy")]
         inside = (
             j.where(F.col("_bucket") == cut)
             .withColumn("_rank", F.row_number().over(Window.partitionBy("_stratum").orderBy(*order)))
@@ -226,6 +238,7 @@ def split_holdout(
     target: str = "rating",
     store: TableStore | None = None,
     name: str = "split",
+    identity: list[str] | None = None,
 ) -> DataFrame:
     """Labels every row of ``df`` as kept (``labels[0]``), held out (``labels[1]``)
     or, with ``cold='drop'``, ``'dropped'``.
@@ -236,10 +249,10 @@ def split_holdout(
     """
     if cold not in ("return", "drop"):
         raise ValueError("cold must be 'return' or 'drop'")
-    draw = Draw(df, p, seed, target, store, name)
+    draw = Draw(df, p, seed, target, store, name, identity)
+    # Flags come from the written keyed table plus a tiny broadcast of cuts,
+    # so they are cheap to recompute in each branch below.
     flagged = draw.flagged()
-    if store is not None:
-        flagged = store.write(flagged, f"{name}_flagged")
     kept_label, out_label = labels
     undrawn = flagged.where(~F.col("drawn"))
     drawn = flagged.where(F.col("drawn"))

@@ -21,6 +21,10 @@ from ratecraft.operators.facts import FACT_COLUMNS
 from ratecraft.operators.splits import Draw, split_holdout
 from ratecraft.plans.workspace import Workspace
 
+# The rating columns identify a fact; title, genres, release year, time and
+# week all follow from them.
+FACT_IDENTITY = ["user_id", "movie_id", "rating", "ts"]
+
 # Validation holdout: 10% of the facts, seed 1. Test holdout: 20% of dev, seed 2.
 VALIDATION_P, VALIDATION_SEED = 0.1, 1
 TEST_P, TEST_SEED = 0.2, 2
@@ -65,7 +69,7 @@ class Split:
 
 def _split(ws: Workspace, source: DataFrame, p, seed, cold, labels, name) -> Split:
     labelled = split_holdout(
-        source, p, seed, cold=cold, labels=labels, store=ws.store, name=name
+        source, p, seed, cold=cold, labels=labels, store=ws.store, name=name, identity=FACT_IDENTITY
     )
     written = ws.store.write(labelled, f"{name}_split", partition_by=["split"])
     return Split(written, labels[0], labels[1])
@@ -100,7 +104,10 @@ def train_test_split(ws: Workspace, p: float = TEST_P, seed: int = TEST_SEED) ->
 
 def draw(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDATION_SEED) -> Draw:
     """A stratified draw over the facts (not written as a split)."""
-    return ws.memo(("draw", p, seed), lambda: Draw(ws.facts(), p, seed, store=ws.store, name=f"draw_{seed}"))
+    return ws.memo(
+        ("draw", p, seed),
+        lambda: Draw(ws.facts(), p, seed, store=ws.store, name=f"draw_{seed}", identity=FACT_IDENTITY),
+    )
 
 
 def facts_model(ws: Workspace, lam: float) -> EffectsModel:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import nearest_week
 from ratecraft.session import new_run_folder
-from ratecraft.sources.lines import parse_rating_lines
+from ratecraft.sources.lines import check_rating_lines, rating_outcomes
 from ratecraft.sources.tables import RATING_LINES_SCHEMA, RATINGS_SCHEMA
 from ratecraft.streaming.sinks import KeyedUpdateLog
 
@@ -90,15 +90,16 @@ class WeeklyMeanStream:
 class RatingLinesStream:
     """Continuous load of delivered rating lines into a parsed and a quarantine table.
 
-    A (file, line_no) is taken once however often it arrives; both outputs are
-    file sinks, which commit each batch exactly once.
+    A (file, line_no) is taken once however often it arrives. Each line is
+    parsed once and written, partitioned by outcome, through a file sink that
+    commits each batch exactly once: ``status=parsed`` is the parsed table and
+    ``status=rejected`` the quarantine.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.parsed_path = os.path.join(folder, "parsed")
-        self.rejected_path = os.path.join(folder, "rejected")
-        self.checkpoints = os.path.join(folder, "checkpoints")
+        self.path = os.path.join(folder, "checked")
+        self.checkpoint = os.path.join(folder, "checkpoint")
 
     def _deduplicated(self, lines: DataFrame) -> DataFrame:
         return lines.withWatermark("received_at", LINE_DEDUP_DELAY).dropDuplicatesWithinWatermark(
@@ -106,21 +107,20 @@ class RatingLinesStream:
         )
 
     def start(self, lines: DataFrame, trigger_once: bool = True):
-        parsed, rejected = parse_rating_lines(self._deduplicated(lines), deduplicate=False)
-        queries = []
-        for name, df, path in (
-            ("parsed", parsed, self.parsed_path),
-            ("rejected", rejected, self.rejected_path),
-        ):
-            q = df.writeStream.format("parquet").outputMode("append").option("path", path)
-            queries.append(_run(q, os.path.join(self.checkpoints, name), trigger_once))
-        return queries
+        checked = check_rating_lines(self._deduplicated(lines), deduplicate=False)
+        q = (
+            checked.writeStream.format("parquet")
+            .outputMode("append")
+            .partitionBy("status")
+            .option("path", self.path)
+        )
+        return _run(q, self.checkpoint, trigger_once)
 
     def parsed(self) -> DataFrame:
-        return self.spark.read.parquet(self.parsed_path)
+        return rating_outcomes(self.spark.read.parquet(self.path))[0]
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejected_path)
+        return rating_outcomes(self.spark.read.parquet(self.path))[1]
 
 
 def _await(queries) -> None:
