@@ -109,20 +109,30 @@ def fit(
     for t in terms:
         if t not in TERM_KEYS:
             raise ValueError(f"unknown term {t!r}; use {sorted(TERM_KEYS)}")
-    stats = train.agg(F.avg(rating).alias("mu"), F.count(F.lit(1)).alias("n")).first()
-    mu, n = stats["mu"], int(stats["n"])
-    model = EffectsModel(mu=mu, n=n, lambdas=grid, terms=terms)
-    if mu is None:
-        mu = 0.0
     keys = sorted({TERM_KEYS[t] for t in terms})
-    rows = train.select(*keys, F.col(rating).alias("_r"))
-    mu_col = F.lit(mu)
+    rows = train.where(F.col(rating).isNotNull()).select(*keys, F.col(rating).alias("_r"))
+    if not terms:
+        stats = rows.agg(F.avg("_r").alias("mu"), F.count(F.lit(1)).alias("n")).first()
+        return EffectsModel(mu=stats["mu"], n=int(stats["n"]), lambdas=grid, terms=terms)
+    # The first term needs only raw sums per key; the mean follows from that
+    # small table, so no separate pass over the training rows is needed.
+    first_key = TERM_KEYS[terms[0]]
+    raw = rows.groupBy(first_key).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("_r").alias("s")
+    ).select(F.col(first_key).alias("key"), "n", "s")
+    if store is not None:
+        raw = store.write(raw, f"{prefix}_{terms[0]}_sums")
+    stats = raw.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
+    n = int(stats["n"] or 0)
+    mu = stats["s"] / n if n else None
+    model = EffectsModel(mu=mu, n=n, lambdas=grid, terms=terms)
+    mu_col = F.lit(mu if mu is not None else 0.0)
     for i, term in enumerate(terms):
         key = TERM_KEYS[term]
         if i == 0:
-            sums = [F.sum(F.col("_r") - mu_col).alias("s")]
-            agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
-            eff = F.array(*[F.col("s") / (F.col("n") + F.lit(lam)) for lam in grid])
+            centred = F.col("s") - F.col("n") * mu_col
+            eff = F.array(*[centred / (F.col("n") + F.lit(lam)) for lam in grid])
+            table = raw.select("key", "n", eff.alias("eff"))
         else:
             earlier = [f"_e{j}" for j in range(i)]
             residuals = []
@@ -135,9 +145,11 @@ def fit(
             eff = F.array(
                 *[F.col(f"s{li}") / (F.col("n") + F.lit(lam)) for li, lam in enumerate(grid)]
             )
-        table = agg.select(F.col(key).alias("key"), F.col("n").cast("bigint").alias("n"), eff.alias("eff"))
-        if store is not None:
-            table = store.write(table, f"{prefix}_{term}")
+            table = agg.select(
+                F.col(key).alias("key"), F.col("n").cast("bigint").alias("n"), eff.alias("eff")
+            )
+            if store is not None:
+                table = store.write(table, f"{prefix}_{term}")
         model.tables[term] = table
         if i + 1 < len(terms):
             rows = _attach(rows, table, key, f"_e{i}", term in BOUNDED_TERMS)

@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from ratecraft.plans.store import TableStore
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
+# Number of a row among rows with equal identity; part of the draw's row key.
+COPY_COLUMN = "copy_no"
 # Copies of one row beyond this many are expanded in chunks on many tasks.
 COPY_CHUNK = 1024
 # Hash buckets per stratum range from 2^8 up to 2^20, chosen so the boundary
@@ -73,7 +75,7 @@ def strata_table(breaks: list[float]) -> list[tuple[int, float, float]]:
 
 
 def numbered_copies(df: DataFrame, identity: list[str], carried: list[str] | None = None) -> DataFrame:
-    """One row per input row: its columns and ``_copy``, its number among rows with
+    """One row per input row: its columns and ``copy_no``, its number among rows with
     the same ``identity`` (0, 1, ...).
 
     Rows with equal identity are interchangeable, so the numbering is the same
@@ -85,7 +87,7 @@ def numbered_copies(df: DataFrame, identity: list[str], carried: list[str] | Non
     columns = identity + carried
     grouped = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_c"))
     few = grouped.where(F.col("_c") <= COPY_CHUNK).select(
-        *columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_c") - 1)).alias("_copy")
+        *columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_c") - 1)).alias(COPY_COLUMN)
     )
     parts = _shuffle_partitions(df)
     many = (
@@ -105,7 +107,7 @@ def numbered_copies(df: DataFrame, identity: list[str], carried: list[str] | Non
                     F.col("_chunk") * COPY_CHUNK,
                     F.least(F.col("_c"), (F.col("_chunk") + 1) * COPY_CHUNK) - 1,
                 )
-            ).alias("_copy"),
+            ).alias(COPY_COLUMN),
         )
     )
     return few.unionByName(many)
@@ -138,10 +140,14 @@ class Draw:
         name: str = "draw",
         identity: list[str] | None = None,
     ):
+        """``df`` may already carry ``copy_no`` (rows numbered by an earlier draw
+        over a superset, as dev rows from the validation split are); numbers
+        need to be unique within equal identity, not contiguous."""
         if not 0 <= p <= 1:
             raise ValueError("p must lie in [0, 1]")
         self.p, self.seed, self.target = p, seed, target
-        self.columns = list(df.columns)
+        numbered = COPY_COLUMN in df.columns
+        self.columns = [c for c in df.columns if c != COPY_COLUMN]
         # Columns that tell rows apart; the rest must follow from them.
         self.identity = list(identity) if identity else list(self.columns)
         if target not in self.identity:
@@ -149,15 +155,19 @@ class Draw:
         self.breaks, self.n = strata_breaks(df, target)
         self.strata = strata_table(self.breaks)
         bits = _bucket_bits(self.n, len(self.strata))
-        copies = numbered_copies(df, self.identity, self.columns)
-        key = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in self.identity], F.col("_copy"))
+        copies = df if numbered else numbered_copies(df, self.identity, self.columns)
+        key = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in self.identity], F.col(COPY_COLUMN))
         keyed = copies.withColumns(
             {
                 "_stratum": stratum_of(F.col(target), self.breaks),
                 "_key": key,
             }
         ).withColumn("_bucket", F.shiftright(F.col("_key"), 64 - bits))
-        self.keyed = store.write(keyed, f"{name}_keyed") if store is not None else keyed
+        # Numbering copies is a shuffle, so its result is written once and read
+        # by the three passes below; an already numbered input is only projected.
+        if store is not None and not numbered:
+            keyed = store.write(keyed, f"{name}_keyed")
+        self.keyed = keyed
         self._counts: dict[int, int] | None = None
 
     def _stratum_counts(self) -> dict[int, int]:
@@ -215,7 +225,7 @@ class Draw:
         outside = j.where(cut.isNull() | (F.col("_bucket") != cut)).withColumn(
             "_drawn", F.coalesce(F.col("_bucket") < cut, F.lit(False))
         )
-        order = [F.col("_key")] + [F.col(c).asc_nulls_first() for c in self.identity] + [F.col("_copy")]
+        order = [F.col("_key")] + [F.col(c).asc_nulls_first() for c in self.identity] + [F.col(COPY_COLUMN)]
         inside = (
             j.where(F.col("_bucket") == cut)
             .withColumn("_rank", F.row_number().over(Window.partitionBy("_stratum").orderBy(*order)))
@@ -224,7 +234,10 @@ class Draw:
         )
         both = outside.unionByName(inside)
         return both.select(
-            *self.columns, F.col("_stratum").cast("int").alias("stratum"), F.col("_drawn").alias("drawn")
+            *self.columns,
+            COPY_COLUMN,
+            F.col("_stratum").cast("int").alias("stratum"),
+            F.col("_drawn").alias("drawn"),
         )
 
 
@@ -265,5 +278,5 @@ def split_holdout(
     cold_label = kept_label if cold == "return" else "dropped"
     drawn = drawn.withColumn("split", F.when(warm, F.lit(out_label)).otherwise(F.lit(cold_label)))
     undrawn = undrawn.withColumn("split", F.lit(kept_label))
-    cols = draw.columns + ["stratum", "drawn", "split"]
+    cols = draw.columns + [COPY_COLUMN, "stratum", "drawn", "split"]
     return undrawn.select(*cols).unionByName(drawn.select(*cols))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.effects import ALL_TERMS, EffectsModel, fit, lambda_grid, predict
 from ratecraft.operators.evaluate import best_lambda, score_curves
 from ratecraft.operators.facts import FACT_COLUMNS
-from ratecraft.operators.splits import Draw, split_holdout
+from ratecraft.operators.splits import COPY_COLUMN, Draw, split_holdout
 from ratecraft.plans.workspace import Workspace
 
 # The rating columns identify a fact; title, genres, release year, time and
@@ -58,6 +58,10 @@ class Split:
     def part(self, label: str) -> DataFrame:
         return self.labelled.where(F.col("split") == label).select(*FACT_COLUMNS)
 
+    def numbered_part(self, label: str) -> DataFrame:
+        """The part with each row's copy number, ready for a further draw."""
+        return self.labelled.where(F.col("split") == label).select(*FACT_COLUMNS, COPY_COLUMN)
+
     @property
     def kept(self) -> DataFrame:
         return self.part(self.kept_label)
@@ -95,7 +99,7 @@ def validation_report(ws: Workspace) -> DataFrame:
 
 def train_test_split(ws: Workspace, p: float = TEST_P, seed: int = TEST_SEED) -> Split:
     """Train and test from dev: drawn rows whose movie or user is unseen are dropped."""
-    dev = validation_split(ws).kept
+    dev = validation_split(ws).numbered_part("dev")
     return ws.memo(
         ("train_test", p, seed),
         lambda: _split(ws, dev, p, seed, "drop", ("train", "test"), "train_test"),
