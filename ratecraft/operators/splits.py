@@ -252,17 +252,20 @@ def split_holdout(
     store: TableStore | None = None,
     name: str = "split",
     identity: list[str] | None = None,
+    draw: "Draw | None" = None,
 ) -> DataFrame:
     """Labels every row of ``df`` as kept (``labels[0]``), held out (``labels[1]``)
     or, with ``cold='drop'``, ``'dropped'``.
 
     A drawn row is held out only if each of its ``keys`` occurs among the
     undrawn rows (not necessarily together). Other drawn rows go back to the
-    kept side (``cold='return'``) or are discarded (``cold='drop'``).
+    kept side (``cold='return'``) or are discarded (``cold='drop'``). An
+    existing ``draw`` of ``df`` with the same ``p`` and ``seed`` may be passed in.
     """
     if cold not in ("return", "drop"):
         raise ValueError("cold must be 'return' or 'drop'")
-    draw = Draw(df, p, seed, target, store, name, identity)
+    if draw is None:
+        draw = Draw(df, p, seed, target, store, name, identity)
     # Flags come from the written keyed table plus a tiny broadcast of cuts,
     # so they are cheap to recompute in each branch below.
     flagged = draw.flagged()

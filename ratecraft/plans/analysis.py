@@ -71,9 +71,10 @@ class Split:
         return self.part(self.held_label)
 
 
-def _split(ws: Workspace, source: DataFrame, p, seed, cold, labels, name) -> Split:
+def _split(ws: Workspace, source: DataFrame, p, seed, cold, labels, name, made=None) -> Split:
     labelled = split_holdout(
-        source, p, seed, cold=cold, labels=labels, store=ws.store, name=name, identity=FACT_IDENTITY
+        source, p, seed, cold=cold, labels=labels, store=ws.store, name=name, identity=FACT_IDENTITY,
+        draw=made,
     )
     written = ws.store.write(labelled, f"{name}_split", partition_by=["split"])
     return Split(written, labels[0], labels[1])
@@ -83,7 +84,9 @@ def validation_split(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDAT
     """Dev and validation: drawn rows whose movie or user is unseen go back to dev."""
     return ws.memo(
         ("validation", p, seed),
-        lambda: _split(ws, ws.facts(), p, seed, "return", ("dev", "validation"), "validation"),
+        lambda: _split(
+            ws, ws.facts(), p, seed, "return", ("dev", "validation"), "validation", draw(ws, p, seed)
+        ),
     )
 
 
@@ -107,7 +110,7 @@ def train_test_split(ws: Workspace, p: float = TEST_P, seed: int = TEST_SEED) ->
 
 
 def draw(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDATION_SEED) -> Draw:
-    """A stratified draw over the facts (not written as a split)."""
+    """The stratified draw over the facts (shared with the validation split)."""
     return ws.memo(
         ("draw", p, seed),
         lambda: Draw(ws.facts(), p, seed, store=ws.store, name=f"draw_{seed}", identity=FACT_IDENTITY),
