@@ -10,6 +10,7 @@ table and a lost executor never replays more than one step.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from ratecraft.operators.facts import FACT_COLUMNS
 from ratecraft.operators.splits import COPY_COLUMN, Draw, split_holdout
 from ratecraft.plans.workspace import Workspace
 
+LOG = logging.getLogger(__name__)
+
 # The rating columns identify a fact; title, genres, release year, time and
 # week all follow from them.
 FACT_IDENTITY = ["user_id", "movie_id", "rating", "ts"]
@@ -77,7 +80,26 @@ def _split(ws: Workspace, source: DataFrame, p, seed, cold, labels, name, made=N
         draw=made,
     )
     written = ws.store.write(labelled, f"{name}_split", partition_by=["split"])
-    return Split(written, labels[0], labels[1])
+    split = Split(written, labels[0], labels[1])
+    report = ws.store.write(split_report(split), f"{name}_report").first()
+    LOG.info(
+        "%s split: %s rows drawn, %s held out, %s drawn rows %s",
+        name, report["n_drawn"], report["n_held_out"], report["n_cold"],
+        "returned" if cold == "return" else "dropped",
+    )
+    return split
+
+
+def split_report(split: Split) -> DataFrame:
+    """Drawn rows, rows held out, and drawn rows whose movie or user was unseen
+    (returned to the kept side or dropped), one row."""
+    s = split.labelled
+    drawn = F.col("drawn")
+    return s.agg(
+        F.sum(drawn.cast("int")).cast("bigint").alias("n_drawn"),
+        F.sum((F.col("split") == split.held_label).cast("int")).cast("bigint").alias("n_held_out"),
+        F.sum((drawn & (F.col("split") != split.held_label)).cast("int")).cast("bigint").alias("n_cold"),
+    )
 
 
 def validation_split(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDATION_SEED) -> Split:
@@ -92,12 +114,8 @@ def validation_split(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDAT
 
 def validation_report(ws: Workspace) -> DataFrame:
     """How many rows the validation draw took and how many went back to dev."""
-    s = validation_split(ws).labelled
-    return s.agg(
-        F.sum(F.col("drawn").cast("int")).cast("bigint").alias("n_drawn"),
-        F.sum((F.col("drawn") & (F.col("split") == "dev")).cast("int")).cast("bigint").alias("n_returned"),
-        F.sum((F.col("split") == "validation").cast("int")).cast("bigint").alias("n_validation"),
-    )
+    validation_split(ws)
+    return ws.store.read("validation_report")
 
 
 def train_test_split(ws: Workspace, p: float = TEST_P, seed: int = TEST_SEED) -> Split:
