@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import epoch_to_timestamp, nearest_week, release_year
 from ratecraft.operators.joins import measured_broadcast
+from ratecraft.operators.splits import COPY_COLUMN, numbered_copies
 
 FACT_COLUMNS = [
     "user_id",
@@ -65,12 +66,26 @@ def with_time_keys(df: DataFrame, ts: str = "ts") -> DataFrame:
     )
 
 
-def enrich(ratings: DataFrame, movies: DataFrame, check_catalogue_size: bool = True) -> DataFrame:
+# The rating columns tell facts apart; every other fact column follows from them.
+FACT_IDENTITY = ["user_id", "movie_id", "rating", "ts"]
+
+
+def enrich(
+    ratings: DataFrame,
+    movies: DataFrame,
+    check_catalogue_size: bool = True,
+    number_copies: bool = False,
+) -> DataFrame:
     """Builds the rating facts.
 
     One row per rating with a non-null value (repeated rows stay), joined to the
     chosen catalogue row by movie_id (no match gives null title and genres),
     with the release year from the title and the time keys from ts.
+
+    With ``number_copies`` each fact also gets ``copy_no``, its number among
+    identical ratings, which seeded draws use as part of a row's key. The
+    numbering groups the four narrow rating columns, before the catalogue text
+    is attached.
     """
     # The release year depends on the title only: read it once per movie, not
     # once per rating.
@@ -79,6 +94,10 @@ def enrich(ratings: DataFrame, movies: DataFrame, check_catalogue_size: bool = T
         catalogue, _ = measured_broadcast(
             catalogue, CATALOGUE_BROADCAST_ROWS, CATALOGUE_BROADCAST_BYTES
         )
-    rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating", "ts")
+    rated = ratings.where(F.col("rating").isNotNull()).select(*FACT_IDENTITY)
+    extra = []
+    if number_copies:
+        rated = numbered_copies(rated, FACT_IDENTITY)
+        extra = [COPY_COLUMN]
     facts = rated.join(catalogue, "movie_id", "left")
-    return with_time_keys(facts).select(*FACT_COLUMNS)
+    return with_time_keys(facts).select(*FACT_COLUMNS, *extra)

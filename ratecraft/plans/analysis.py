@@ -18,16 +18,12 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.effects import ALL_TERMS, EffectsModel, fit, lambda_grid, predict
 from ratecraft.operators.evaluate import best_lambda, score_curves
-from ratecraft.operators.facts import FACT_COLUMNS
+from ratecraft.operators.facts import FACT_COLUMNS, FACT_IDENTITY
 from ratecraft.operators.splits import COPY_COLUMN, Draw, split_holdout
 from ratecraft.plans.workspace import Workspace
 
 LOG = logging.getLogger(__name__)
 
-# The rating columns identify a fact; title, genres, release year, time and
-# week all follow from them.
-FACT_IDENTITY = ["user_id", "movie_id", "rating", "ts"]
-
 # Validation holdout: 10% of the facts, seed 1. Test holdout: 20% of dev, seed 2.
 VALIDATION_P, VALIDATION_SEED = 0.1, 1
 TEST_P, TEST_SEED = 0.2, 2
@@ -107,7 +103,7 @@ def validation_split(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDAT
     return ws.memo(
         ("validation", p, seed),
         lambda: _split(
-            ws, ws.facts(), p, seed, "return", ("dev", "validation"), "validation", draw(ws, p, seed)
+            ws, ws.numbered_facts(), p, seed, "return", ("dev", "validation"), "validation", draw(ws, p, seed)
         ),
     )
 
@@ -131,7 +127,7 @@ def draw(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDATION_SEED) ->
     """The stratified draw over the facts (shared with the validation split)."""
     return ws.memo(
         ("draw", p, seed),
-        lambda: Draw(ws.facts(), p, seed, store=ws.store, name=f"draw_{seed}", identity=FACT_IDENTITY),
+        lambda: Draw(ws.numbered_facts(), p, seed, store=ws.store, name=f"draw_{seed}", identity=FACT_IDENTITY),
     )
 
 

@@ -13,7 +13,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecraft.operators.facts import enrich
+from ratecraft.operators.facts import FACT_COLUMNS, enrich
 from ratecraft.plans.store import TableStore
 from ratecraft.sources.tables import SCHEMAS, read_table, table_path
 
@@ -48,14 +48,18 @@ class Workspace:
         """An input table of the data folder."""
         return read_table(self.spark, self.data_dir, name)
 
-    def facts(self) -> DataFrame:
-        """The rating facts, written once as a table and read back."""
+    def numbered_facts(self) -> DataFrame:
+        """The rating facts with each row's copy number, written once as a table."""
         with self.lock:
             if self._facts is None:
-                built = enrich(self.table("ratings"), self.table("movies"))
+                built = enrich(self.table("ratings"), self.table("movies"), number_copies=True)
                 self._facts = self.store.write(built, "facts")
             return self._facts
 
+    def facts(self) -> DataFrame:
+        """The rating facts (the nine fact columns), read from the written table."""
+        return self.numbered_facts().select(*FACT_COLUMNS)
+
     def memo(self, key: tuple, build):
         """Builds a value once per workspace (tables written, scalars collected)."""
         with self.lock:
