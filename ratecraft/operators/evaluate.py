@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.operators.effects import TERM_KEYS, EffectsModel, prediction, with_effects
+from ratecraft.operators.effects import TERM_KEYS, EffectsModel, with_effects
 
 # RMSE values are compared after rounding to this many places, so that two
 # runs summing in a different order still pick the same lambda.

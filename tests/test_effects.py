@@ -5,7 +5,6 @@ from __future__ import annotations
 from fractions import Fraction as Q
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratecraft.operators.effects import fit, lambda_grid, predict
 from ratecraft.operators.evaluate import best_lambda, score_curves

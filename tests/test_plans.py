@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from ratecraft.operators.effects import fit, lambda_grid
 from ratecraft.operators.evaluate import score_curves

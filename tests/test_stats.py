@@ -7,7 +7,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ratecraft.operators import profile, sketches, smooth, stats
 from ratecraft.operators.facts import enrich

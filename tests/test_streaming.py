@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from ratecraft.sources.lines import parse_rating_lines
 from ratecraft.sources.tables import RATING_LINES_SCHEMA, RATINGS_SCHEMA
