@@ -52,3 +52,20 @@ facts AS (
 def with_facts(select: str) -> str:
     """A statement over the ``facts`` (and ``catalogue``) views defined above."""
     return FACTS_SQL + select
+
+
+def effects_sql(lam: float) -> str:
+    """CTEs ``mu, bm, bu, byr, bw``: the mean and four effect tables of the facts at ``lam``."""
+    return f""", mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM facts),
+bm AS (SELECT movie_id, sum(rating - mu) / (count(*) + {lam}) AS b_m, count(*)::BIGINT AS n
+       FROM facts, mu GROUP BY movie_id),
+bu AS (SELECT user_id, sum(rating - mu - b_m) / (count(*) + {lam}) AS b_u, count(*)::BIGINT AS n
+       FROM facts JOIN bm USING (movie_id), mu GROUP BY user_id),
+byr AS (SELECT release_year, sum(rating - mu - b_m - b_u) / (count(*) + {lam}) AS b_y,
+              count(*)::BIGINT AS n
+       FROM facts JOIN bm USING (movie_id) JOIN bu USING (user_id), mu GROUP BY release_year),
+bw AS (SELECT week, sum(rating - mu - b_m - b_u - b_y) / (count(*) + {lam}) AS b_w, count(*)::BIGINT AS n
+       FROM facts f JOIN bm USING (movie_id) JOIN bu USING (user_id)
+            JOIN byr ON f.release_year IS NOT DISTINCT FROM byr.release_year, mu
+       GROUP BY week)
+"""

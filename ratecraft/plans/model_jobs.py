@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.effects import fit
 from ratecraft.operators.evaluate import score_curves
 from ratecraft.plans import analysis as A
-from ratecraft.plans.facts_sql import with_facts
+from ratecraft.plans.facts_sql import effects_sql, with_facts
 from ratecraft.plans.workspace import workspace
 
 
@@ -113,39 +113,22 @@ def fit_effects_model(spark: SparkSession, data_dir: str, lam: float = A.DEFAULT
     return ws.memo(("fit_effects_model", float(lam)), build).select("term", "key", "effect", "n")
 
 
-def _effects_sql(lam: float) -> str:
-    """Reference SQL for the four effect tables at one lambda, as CTEs."""
-    return f""", mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM facts),
-bm AS (SELECT movie_id, sum(rating - mu) / (count(*) + {lam}) AS b_m, count(*)::BIGINT AS n
-       FROM facts, mu GROUP BY movie_id),
-bu AS (SELECT user_id, sum(rating - mu - b_m) / (count(*) + {lam}) AS b_u, count(*)::BIGINT AS n
-       FROM facts JOIN bm USING (movie_id), mu GROUP BY user_id),
-byr AS (SELECT release_year, sum(rating - mu - b_m - b_u) / (count(*) + {lam}) AS b_y,
-              count(*)::BIGINT AS n
-       FROM facts JOIN bm USING (movie_id) JOIN bu USING (user_id), mu GROUP BY release_year),
-bw AS (SELECT week, sum(rating - mu - b_m - b_u - b_y) / (count(*) + {lam}) AS b_w, count(*)::BIGINT AS n
-       FROM facts f JOIN bm USING (movie_id) JOIN bu USING (user_id)
-            JOIN byr ON f.release_year IS NOT DISTINCT FROM byr.release_year, mu
-       GROUP BY week)
-"""
-
-
-MOVIE_EFFECTS_SQL = with_facts(_effects_sql(0.0) + "SELECT movie_id, b_m AS effect, n FROM bm")
-USER_EFFECTS_SQL = with_facts(_effects_sql(0.0) + "SELECT user_id, b_u AS effect, n FROM bu")
+MOVIE_EFFECTS_SQL = with_facts(effects_sql(0.0) + "SELECT movie_id, b_m AS effect, n FROM bm")
+USER_EFFECTS_SQL = with_facts(effects_sql(0.0) + "SELECT user_id, b_u AS effect, n FROM bu")
 MOVIE_EFFECTS_REG_SQL = with_facts(
-    _effects_sql(A.DEFAULT_LAMBDA) + "SELECT movie_id, b_m AS effect, n FROM bm"
+    effects_sql(A.DEFAULT_LAMBDA) + "SELECT movie_id, b_m AS effect, n FROM bm"
 )
 USER_EFFECTS_REG_SQL = with_facts(
-    _effects_sql(A.DEFAULT_LAMBDA) + "SELECT user_id, b_u AS effect, n FROM bu"
+    effects_sql(A.DEFAULT_LAMBDA) + "SELECT user_id, b_u AS effect, n FROM bu"
 )
 YEAR_EFFECTS_REG_SQL = with_facts(
-    _effects_sql(A.DEFAULT_LAMBDA) + "SELECT release_year, b_y AS effect, n FROM byr"
+    effects_sql(A.DEFAULT_LAMBDA) + "SELECT release_year, b_y AS effect, n FROM byr"
 )
 WEEK_EFFECTS_REG_SQL = with_facts(
-    _effects_sql(A.DEFAULT_LAMBDA) + "SELECT week, b_w AS effect, n FROM bw"
+    effects_sql(A.DEFAULT_LAMBDA) + "SELECT week, b_w AS effect, n FROM bw"
 )
 FIT_EFFECTS_MODEL_SQL = with_facts(
-    _effects_sql(A.DEFAULT_LAMBDA)
+    effects_sql(A.DEFAULT_LAMBDA)
     + """SELECT 'mu' AS term, NULL::BIGINT AS key, mu AS effect, n::BIGINT AS n FROM mu
 UNION ALL SELECT 'movie', movie_id, b_m, n FROM bm
 UNION ALL SELECT 'user', user_id, b_u, n FROM bu
