@@ -129,18 +129,25 @@ def fit(
     mu_col = F.lit(mu if mu is not None else 0.0)
     for i, term in enumerate(terms):
         key = TERM_KEYS[term]
+        earlier = [f"_e{j}" for j in range(i)]
+        if i > 0 and term in BOUNDED_TERMS and i == len(terms) - 2:
+            # A bounded term followed by the last term: both come from one
+            # aggregate over (this key, last key) pairs, a small table, so the
+            # training rows are read once for the two of them.
+            last = terms[-1]
+            pairs = rows.groupBy(key, TERM_KEYS[last]).agg(
+                F.count(F.lit(1)).alias("n"), *_residual_sums(mu_col, earlier, len(grid))
+            )
+            if store is not None:
+                pairs = store.write(pairs, f"{prefix}_{term}_{last}_pairs")
+            model.tables[term], model.tables[last] = _pair_effects(pairs, key, TERM_KEYS[last], grid)
+            break
         if i == 0:
             centred = F.col("s") - F.col("n") * mu_col
             eff = F.array(*[centred / (F.col("n") + F.lit(lam)) for lam in grid])
             table = raw.select("key", "n", eff.alias("eff"))
         else:
-            earlier = [f"_e{j}" for j in range(i)]
-            residuals = []
-            for li in range(len(grid)):
-                r = F.col("_r") - mu_col
-                for e in earlier:
-                    r = r - F.col(e)[li]
-                residuals.append(F.sum(r).alias(f"s{li}"))
+            residuals = _residual_sums(mu_col, earlier, len(grid))
             agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *residuals)
             eff = F.array(
                 *[F.col(f"s{li}") / (F.col("n") + F.lit(lam)) for li, lam in enumerate(grid)]
@@ -156,6 +163,47 @@ def fit(
     return model
 
 
+def _residual_sums(mu_col: Column, earlier: list[str], size: int) -> list[Column]:
+    """Per grid position: sum of the rating minus the mean and the earlier effects."""
+    sums = []
+    for li in range(size):
+        r = F.col("_r") - mu_col
+        for e in earlier:
+            r = r - F.col(e)[li]
+        sums.append(F.sum(r).alias(f"s{li}"))
+    return sums
+
+
+def _pair_effects(pairs: DataFrame, key: str, last_key: str, grid: list[float]) -> tuple[DataFrame, DataFrame]:
+    """Effects of a bounded term and of the term after it, from per-pair sums.
+
+    The later term's residual subtracts the bounded term's effect row by row;
+    summed over a pair of keys that is the pair's sum minus its count times
+    that effect.
+    """
+    size = len(grid)
+    first = pairs.groupBy(key).agg(
+        F.sum("n").cast("bigint").alias("n"), *[F.sum(f"s{li}").alias(f"s{li}") for li in range(size)]
+    )
+    first = first.select(
+        F.col(key).alias("key"),
+        "n",
+        F.array(*[F.col(f"s{li}") / (F.col("n") + F.lit(lam)) for li, lam in enumerate(grid)]).alias("eff"),
+    )
+    lookup = F.broadcast(first.select(F.col("key").alias("_k"), F.col("eff").alias("_b")))
+    joined = pairs.join(lookup, pairs[key].eqNullSafe(lookup["_k"]), "left")
+    second = joined.groupBy(last_key).agg(
+        F.sum("n").cast("bigint").alias("n"),
+        *[F.sum(F.col(f"s{li}") - F.col("n") * F.col("_b")[li]).alias(f"t{li}") for li in range(size)],
+    )
+    second = second.select(
+        F.col(last_key).alias("key"),
+        "n",
+        F.array(*[F.col(f"t{li}") / (F.col("n") + F.lit(lam)) for li, lam in enumerate(grid)]).alias("eff"),
+    )
+    return first, second
+
+
 def _attach(rows: DataFrame, table: DataFrame, key: str, name: str, broadcast: bool) -> DataFrame:
     """Adds a term's effect array to each row by a null-safe many-to-one left join."""
     right = table.select(F.col("key").alias(f"{name}_key"), F.col("eff").alias(name))
