@@ -39,3 +39,28 @@ def test_year_effects_are_broadcast(spark, small_dir):
     model = fit(facts, lambdas=[1.0])
     plan = _plan(model.tables["week"])
     assert "BroadcastHashJoin" in plan
+
+
+def _jobs(spark, group, action):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_the_grid(spark, small_dir):
+    facts = enrich(read_ratings(spark, small_dir), read_movies(spark, small_dir), check_catalogue_size=False)
+    facts = facts.cache()
+    facts.count()
+
+    def run(grid):
+        model = fit(facts, lambdas=grid)
+        score_curves(model, facts, {4: 2, 5: 3, 6: 4}).collect()
+
+    small = _jobs(spark, "grid-small", lambda: run([0.0, 1.0]))
+    large = _jobs(spark, "grid-large", lambda: run(lambda_grid()))
+    facts.unpersist()
+    assert large == small
