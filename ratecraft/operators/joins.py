@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and null-safe lookups.
+"""Join helper: size-checked broadcasts.
 
 A side is broadcast only when its size is known to be small, either by
 construction (a bounded key domain) or by a measured row and byte count.
@@ -47,18 +47,3 @@ def measured_broadcast(
     if n <= max_rows and b <= max_bytes:
         return F.broadcast(df), True
     return df, False
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    table_key: str,
-    broadcast: bool = False,
-) -> DataFrame:
-    """Left join of many rows to a table with at most one row per key.
-
-    Keys match null-safely, so a null key finds the table's null row.
-    """
-    right = F.broadcast(table) if broadcast else table
-    return rows.join(right, rows[key].eqNullSafe(right[table_key]), "left").drop(right[table_key])

@@ -144,7 +144,7 @@ def _single_model(spark, data_dir, model_no: int) -> DataFrame:
     ws = workspace(spark, data_dir)
     split = A.train_test_split(ws)
     k = A.MODEL_TERMS[model_no]
-    terms = ["movie", "user", "year", "week"][: max(k, 1)]
+    terms = ["movie", "user", "year", "week"][:k]
     model = ws.memo(
         ("single_model", model_no),
         lambda: fit(split.kept, terms, [0.0], store=ws.store, prefix=f"model{model_no}"),
