@@ -169,6 +169,7 @@ class Draw:
             keyed = store.write(keyed, f"{name}_keyed")
         self.keyed = keyed
         self._counts: dict[int, int] | None = None
+        self._cuts: list[tuple[int, int | None, int]] | None = None
 
     def _stratum_counts(self) -> dict[int, int]:
         if self._counts is None:
@@ -191,6 +192,11 @@ class Draw:
     def _boundaries(self) -> DataFrame:
         """Per stratum: the bucket where the cut falls and how many of its rows to take."""
         spark = self.keyed.sparkSession
+        if self._cuts is None:
+            self._cuts = self._find_cuts()
+        return spark.createDataFrame(self._cuts, "_stratum int, _cut_bucket long, _need long")
+
+    def _find_cuts(self) -> list[tuple[int, int | None, int]]:
         per_bucket = self.keyed.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
         w = Window.partitionBy("_stratum").orderBy("_bucket")
         cum = per_bucket.withColumn("_upto", F.sum("_n").over(w))
@@ -215,7 +221,7 @@ class Draw:
         for s, _, _ in self.strata:
             bucket, need = found.get(s, (None, 0))
             rows.append((s, bucket, int(need)))
-        return spark.createDataFrame(rows, "_stratum int, _cut_bucket long, _need long")
+        return rows
 
     def flagged(self) -> DataFrame:
         """Every input row (copies apart) with ``stratum`` and ``drawn``."""

@@ -29,6 +29,7 @@ def test_counts_and_means_across_a_restart(spark, tmp_path):
     weekly = WeeklyMeanStream(spark, str(tmp_path / "weekly"))
     _run(counts, read_stream(spark, str(incoming / "*"), RATINGS_SCHEMA))
     _run(weekly, read_stream(spark, str(incoming / "*"), RATINGS_SCHEMA))
+    assert counts.sink.snapshot() is not None
     _drop(spark, second, RATINGS_SCHEMA, incoming, "part2")
     # Fresh job objects over the same folders: a restart from the checkpoints.
     counts = MovieCountsStream(spark, str(tmp_path / "counts"))
