@@ -15,6 +15,7 @@ def _lines(spark, texts):
 
 
 def test_catalogue_lines_split_at_first_two_delimiters(spark):
+    # Made-up catalogue lines, several deliberately malformed.
     texts = [
         '10::"Quoted" Tale, The (1995)::Drama',
         "11::Odd::Name (2001)::Comedy",
@@ -38,6 +39,7 @@ def test_catalogue_lines_split_at_first_two_delimiters(spark):
 
 
 def test_rating_lines_parse_or_quarantine(spark):
+    # Made-up rating lines, most of them deliberately malformed.
     texts = [
         "1::2::4.5::978300760",
         " 1 :: 3 :: 4 :: 978300761 \r",

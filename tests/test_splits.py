@@ -62,6 +62,7 @@ def test_one_stratum_when_all_ratings_are_equal(spark):
 
 
 def test_copies_are_separate_rows(spark):
+    # Made-up ratings: two rows, each repeated fifty times.
     rows = [(1, 1, 4.0, 10)] * 50 + [(2, 2, 2.0, 20)] * 50
     df = spark.createDataFrame(rows, SCHEMA)
     flagged = Draw(df, 0.3, 1).flagged()

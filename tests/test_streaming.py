@@ -22,6 +22,7 @@ def _run(job, stream):
 
 def test_counts_and_means_across_a_restart(spark, tmp_path):
     incoming = tmp_path / "incoming"
+    # Made-up ratings in two deliveries, with a null rating and a null time.
     first = [(1, 10, 4.0, 979128000), (2, 10, None, 979128000), (3, 20, 2.0, 0)]
     second = [(1, 10, 5.0, 979128000), (4, 20, 3.0, 0), (5, 30, 1.0, None)]
     _drop(spark, first, RATINGS_SCHEMA, incoming, "part1")
@@ -43,6 +44,7 @@ def test_counts_and_means_across_a_restart(spark, tmp_path):
 
 def test_line_load_takes_each_line_once_across_restarts(spark, tmp_path):
     incoming = tmp_path / "lines"
+    # Made-up delivered lines: a repeated line, a bad line sent twice, a blank.
     t1 = dt.datetime(2004, 3, 2, 9, 0, 0)
     t2 = dt.datetime(2004, 3, 3, 9, 0, 0)
     a = [("a.dat", 1, "1::2::4::100", t1), ("a.dat", 2, "bad", t1), ("a.dat", 1, "1::2::4::100", t1)]
