@@ -173,8 +173,7 @@ class Draw:
 
     def _stratum_counts(self) -> dict[int, int]:
         if self._counts is None:
-            rows = self.keyed.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n")).collect()
-            self._counts = {r["_stratum"]: int(r["n"]) for r in rows}
+            self._find_cuts()
         return self._counts
 
     def strata_sizes(self) -> DataFrame:
@@ -193,35 +192,47 @@ class Draw:
         """Per stratum: the bucket where the cut falls and how many of its rows to take."""
         spark = self.keyed.sparkSession
         if self._cuts is None:
-            self._cuts = self._find_cuts()
+            self._find_cuts()
         return spark.createDataFrame(self._cuts, "_stratum int, _cut_bucket long, _need long")
 
-    def _find_cuts(self) -> list[tuple[int, int | None, int]]:
+    def _find_cuts(self) -> None:
+        """One job: counts per (stratum, bucket), running totals within each
+        stratum, and per stratum its size and the first bucket whose running
+        total reaches ``ceil(n * p)`` (exact decimal). Fills the stratum sizes
+        and the cuts."""
         per_bucket = self.keyed.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-        w = Window.partitionBy("_stratum").orderBy("_bucket")
-        cum = per_bucket.withColumn("_upto", F.sum("_n").over(w))
-        sizes = self.strata_sizes().select(
-            F.col("stratum").alias("_stratum"), F.col("n_drawn").alias("_want")
+        within = Window.partitionBy("_stratum")
+        cum = per_bucket.withColumns(
+            {
+                "_upto": F.sum("_n").over(within.orderBy("_bucket")),
+                "_total": F.sum("_n").over(within),
+            }
         )
-        # Strata with nothing to draw get a boundary below every bucket.
-        hit = (
-            cum.join(F.broadcast(sizes), "_stratum")
-            .where((F.col("_upto") >= F.col("_want")) & (F.col("_want") > 0))
-            .groupBy("_stratum")
-            .agg(F.min(F.struct("_bucket", "_upto", "_n", "_want")).alias("b"))
+        want = F.ceil(F.col("_total").cast("decimal(20,0)") * F.lit(str(self.p)).cast("decimal(20,18)"))
+        cum = cum.withColumn("_want", want.cast("bigint"))
+        reached = (F.col("_upto") >= F.col("_want")) & (F.col("_want") > 0)
+        rows = (
+            cum.groupBy("_stratum")
+            .agg(
+                F.max("_total").alias("_total"),
+                F.min(F.when(reached, F.struct("_bucket", "_upto", "_n", "_want"))).alias("b"),
+            )
             .select(
                 "_stratum",
+                "_total",
                 F.col("b._bucket").alias("_cut_bucket"),
                 (F.col("b._want") - (F.col("b._upto") - F.col("b._n"))).alias("_need"),
             )
             .collect()
         )
-        found = {r["_stratum"]: (r["_cut_bucket"], r["_need"]) for r in hit}
-        rows = []
+        self._counts = {r["_stratum"]: int(r["_total"]) for r in rows}
+        found = {r["_stratum"]: (r["_cut_bucket"], r["_need"]) for r in rows}
+        cuts = []
         for s, _, _ in self.strata:
             bucket, need = found.get(s, (None, 0))
-            rows.append((s, bucket, int(need)))
-        return rows
+            # A stratum with nothing to draw gets no cut bucket: none of it is drawn.
+            cuts.append((s, bucket, int(need or 0)))
+        self._cuts = cuts
 
     def flagged(self) -> DataFrame:
         """Every input row (copies apart) with ``stratum`` and ``drawn``."""
