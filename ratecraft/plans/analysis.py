@@ -98,20 +98,25 @@ def split_report(split: Split) -> DataFrame:
     )
 
 
+def _split_name(kind: str, p: float, seed: int) -> str:
+    return f"{kind}_{_tag(p)}_{seed}"
+
+
 def validation_split(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDATION_SEED) -> Split:
     """Dev and validation: drawn rows whose movie or user is unseen go back to dev."""
     return ws.memo(
         ("validation", p, seed),
         lambda: _split(
-            ws, ws.numbered_facts(), p, seed, "return", ("dev", "validation"), "validation", draw(ws, p, seed)
+            ws, ws.numbered_facts(), p, seed, "return", ("dev", "validation"),
+            _split_name("validation", p, seed), draw(ws, p, seed),
         ),
     )
 
 
-def validation_report(ws: Workspace) -> DataFrame:
+def validation_report(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDATION_SEED) -> DataFrame:
     """How many rows the validation draw took and how many went back to dev."""
-    validation_split(ws)
-    return ws.store.read("validation_report")
+    validation_split(ws, p, seed)
+    return ws.store.read(f"{_split_name('validation', p, seed)}_report")
 
 
 def train_test_split(ws: Workspace, p: float = TEST_P, seed: int = TEST_SEED) -> Split:
@@ -119,7 +124,7 @@ def train_test_split(ws: Workspace, p: float = TEST_P, seed: int = TEST_SEED) ->
     dev = validation_split(ws).numbered_part("dev")
     return ws.memo(
         ("train_test", p, seed),
-        lambda: _split(ws, dev, p, seed, "drop", ("train", "test"), "train_test"),
+        lambda: _split(ws, dev, p, seed, "drop", ("train", "test"), _split_name("train_test", p, seed)),
     )
 
 
@@ -127,7 +132,9 @@ def draw(ws: Workspace, p: float = VALIDATION_P, seed: int = VALIDATION_SEED) ->
     """The stratified draw over the facts (shared with the validation split)."""
     return ws.memo(
         ("draw", p, seed),
-        lambda: Draw(ws.numbered_facts(), p, seed, store=ws.store, name=f"draw_{seed}", identity=FACT_IDENTITY),
+        lambda: Draw(
+            ws.numbered_facts(), p, seed, store=ws.store, name=_split_name("draw", p, seed), identity=FACT_IDENTITY
+        ),
     )
 
 
