@@ -127,9 +127,9 @@ def fit(
     mu = stats["s"] / n if n else None
     model = EffectsModel(mu=mu, n=n, lambdas=grid, terms=terms)
     mu_col = F.lit(mu if mu is not None else 0.0)
+    earlier: list = []
     for i, term in enumerate(terms):
         key = TERM_KEYS[term]
-        earlier = [f"_e{j}" for j in range(i)]
         if i > 0 and term in BOUNDED_TERMS and i == len(terms) - 2:
             # A bounded term followed by the last term: both come from one
             # aggregate over (this key, last key) pairs, a small table, so the
@@ -159,17 +159,31 @@ def fit(
                 table = store.write(table, f"{prefix}_{term}")
         model.tables[term] = table
         if i + 1 < len(terms):
-            rows = _attach(rows, table, key, f"_e{i}", term in BOUNDED_TERMS)
+            if i == 0:
+                # The first term rides along as its raw sum and count (two
+                # numbers per row, not a grid-sized array); each grid
+                # position's effect is computed in place.
+                rows = _attach_sums(rows, raw, key)
+                earlier.append(
+                    lambda li: (F.col("_s0") - F.col("_n0") * mu_col) / (F.col("_n0") + F.lit(grid[li]))
+                )
+            else:
+                rows = _attach(rows, table, key, f"_e{i}", term in BOUNDED_TERMS)
+                earlier.append(lambda li, name=f"_e{i}": F.col(name)[li])
     return model
 
 
-def _residual_sums(mu_col: Column, earlier: list[str], size: int) -> list[Column]:
-    """Per grid position: sum of the rating minus the mean and the earlier effects."""
+def _residual_sums(mu_col: Column, earlier: list, size: int) -> list[Column]:
+    """Per grid position: sum of the rating minus the mean and the earlier effects.
+
+    ``earlier`` holds, per earlier term, a function from a grid position to
+    that term's effect on the row.
+    """
     sums = []
     for li in range(size):
         r = F.col("_r") - mu_col
-        for e in earlier:
-            r = r - F.col(e)[li]
+        for effect in earlier:
+            r = r - effect(li)
         sums.append(F.sum(r).alias(f"s{li}"))
     return sums
 
@@ -204,6 +218,13 @@ def _pair_effects(pairs: DataFrame, key: str, last_key: str, grid: list[float])
     return first, second
 
 
+def _attach_sums(rows: DataFrame, raw: DataFrame, key: str) -> DataFrame:
+    """Adds the first term's raw sum and count to each row (null-safe left join)."""
+    right = raw.select(F.col("key").alias("_k0"), F.col("s").alias("_s0"), F.col("n").alias("_n0"))
+    joined = rows.join(right, rows[key].eqNullSafe(right["_k0"]), "left")
+    return joined.drop("_k0")
+
+
 def _attach(rows: DataFrame, table: DataFrame, key: str, name: str, broadcast: bool) -> DataFrame:
     """Adds a term's effect array to each row by a null-safe many-to-one left join."""
     right = table.select(F.col("key").alias(f"{name}_key"), F.col("eff").alias(name))
