@@ -11,10 +11,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from ratecraft.session import new_run_folder
 
 
+# Attempts at writing one table before giving up.
+MAX_ATTEMPTS = 5
+
+
 class TableStore:
     """A folder of Parquet tables written by one run.
 
@@ -31,16 +36,27 @@ class TableStore:
         return os.path.join(self.folder, name)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Writes ``df`` as table ``name`` and returns the table read back."""
+        """Writes ``df`` as table ``name`` and returns the table read back.
+
+        If an earlier attempt of this write failed and left its folder behind,
+        the table goes to a new attempt folder; the old one is left untouched.
+        """
         if name in self.written:
             raise ValueError(f"table {name!r} was already written in {self.folder}")
-        path = self.path(name)
-        writer = df.write.mode("errorifexists").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        self.written[name] = path
-        return self.read(name)
+        for attempt in range(MAX_ATTEMPTS):
+            path = self.path(name if attempt == 0 else f"{name}.attempt{attempt}")
+            writer = df.write.mode("errorifexists").format("parquet")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            try:
+                writer.save(path)
+            except AnalysisException as err:
+                if "PATH_ALREADY_EXISTS" in str(err) or "already exists" in str(err):
+                    continue
+                raise
+            self.written[name] = path
+            return self.read(name)
+        raise RuntimeError(f"could not write table {name!r} in {self.folder}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.written.get(name, self.path(name)))
