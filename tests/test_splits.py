@@ -96,3 +96,17 @@ def test_cold_rows_return_or_drop(spark):
     dropped = split_holdout(df, 0.5, seed, cold="drop", labels=("train", "test")).where("movie_id = 99").first()["split"]
     assert back == "dev"
     assert dropped == "dropped"
+
+
+def test_a_row_repeated_thousands_of_times_is_numbered_in_chunks(spark):
+    from ratecraft.operators.splits import COPY_CHUNK, numbered_copies
+
+    # Made-up ratings: one row repeated far beyond one chunk, one row once.
+    rows = [(7, 8, 4.0, 100)] * (2 * COPY_CHUNK + 5) + [(1, 2, 3.0, 50)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    numbered = numbered_copies(df, ["user_id", "movie_id", "rating", "ts"]).collect()
+    hot = sorted(r["copy_no"] for r in numbered if r["user_id"] == 7)
+    assert hot == list(range(2 * COPY_CHUNK + 5))
+    assert [r["copy_no"] for r in numbered if r["user_id"] == 1] == [0]
+    drawn = Draw(df, 0.5, 3).flagged().where("drawn").count()
+    assert drawn == draw_size(len(rows), 0.5)
