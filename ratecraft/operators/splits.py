@@ -176,6 +176,10 @@ class Draw:
             self._find_cuts()
         return self._counts
 
+    def drawn_total(self) -> int:
+        """How many rows the draw takes over all strata."""
+        return sum(draw_size(n, self.p) for n in self._stratum_counts().values())
+
     def strata_sizes(self) -> DataFrame:
         """``(stratum, lo, hi, n, n_drawn)``: one row per stratum."""
         spark = self.keyed.sparkSession

@@ -71,24 +71,31 @@ class Split:
 
 
 def _split(ws: Workspace, source: DataFrame, p, seed, cold, labels, name, made=None) -> Split:
+    made = made or Draw(source, p, seed, store=ws.store, name=name, identity=FACT_IDENTITY)
     labelled = split_holdout(
         source, p, seed, cold=cold, labels=labels, store=ws.store, name=name, identity=FACT_IDENTITY,
         draw=made,
     )
     written = ws.store.write(labelled, f"{name}_split", partition_by=["split"])
     split = Split(written, labels[0], labels[1])
-    report = ws.store.write(split_report(split), f"{name}_report").first()
+    # The drawn total is known from the strata; the held-out count reads one
+    # partition of the written table.
+    n_drawn = made.drawn_total()
+    n_held = written.where(F.col("split") == labels[1]).count()
+    report = ws.spark.createDataFrame(
+        [(n_drawn, n_held, n_drawn - n_held)], "n_drawn bigint, n_held_out bigint, n_cold bigint"
+    )
+    ws.store.write(report, f"{name}_report")
     LOG.info(
         "%s split: %s rows drawn, %s held out, %s drawn rows %s",
-        name, report["n_drawn"], report["n_held_out"], report["n_cold"],
-        "returned" if cold == "return" else "dropped",
+        name, n_drawn, n_held, n_drawn - n_held, "returned" if cold == "return" else "dropped",
     )
     return split
 
 
 def split_report(split: Split) -> DataFrame:
     """Drawn rows, rows held out, and drawn rows whose movie or user was unseen
-    (returned to the kept side or dropped), one row."""
+    (returned to the kept side or dropped), one row, counted from the labels."""
     s = split.labelled
     drawn = F.col("drawn")
     return s.agg(

@@ -87,3 +87,10 @@ def test_final_score_matches_a_direct_computation(spark, ws):
     assert score["n"] == agg["n"] and score["n_null"] == agg["nn"]
     if agg["nn"] == 0:
         assert score["rmse"] == pytest.approx(agg["rmse"], rel=1e-12)
+
+
+def test_written_report_agrees_with_the_labels(ws):
+    split = A.validation_split(ws)
+    written = A.validation_report(ws).first()
+    counted = A.split_report(split).first()
+    assert tuple(written) == tuple(counted)
