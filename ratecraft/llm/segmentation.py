@@ -21,7 +21,7 @@ task draws the same segmentations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -34,7 +34,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ratecraft.llm.words import mixed, span_hashes, text_groups
 
 SAMPLES = 2
+# Bytes of texts whose words share one lattice.
+_GROUP_BYTES = 2 << 20
 _SPACE_MARK = "▁"
+_64 = (1 << 64) - 1
+# Sets this much less likely (in nats) than all others together never hold the maximum in double precision.
+_NEGLIGIBLE = -40.0
 
 
 def _uniform(*parts: np.ndarray | int) -> np.ndarray:
@@ -45,6 +50,17 @@ def _uniform(*parts: np.ndarray | int) -> np.ndarray:
     return ((h >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
 
 
+def _uniform_one(*parts: int) -> float:
+    """The same for single numbers."""
+    h = 0
+    for x in parts:
+        h = ((h ^ x) + 0x9E3779B97F4A7C15) & _64
+        h = ((h ^ (h >> 33)) * 0xFF51AFD7ED558CCD) & _64
+        h = ((h ^ (h >> 33)) * 0xC4CEB9FE1A85EC53) & _64
+        h ^= h >> 33
+    return ((h >> 11) + 0.5) * 2.0**-53
+
+
 def _gumbel(location: np.ndarray, uniform: np.ndarray) -> np.ndarray:
     return location - np.log(-np.log(uniform))
 
@@ -90,7 +106,7 @@ class Pieces:
                     self.piece.append(-1)
                 at = children[at][b]
             self.piece[at] = i
-        self.piece = np.array(self.piece)
+        self.piece = np.array(self.piece, np.int32)
         self.next = np.zeros((len(children), 256), np.int32)
         for at, found in enumerate(children):
             for b, to in found.items():
@@ -115,26 +131,28 @@ class Lattice(NamedTuple):
     piece: np.ndarray
     to: np.ndarray
     chance: np.ndarray  # of the edge, among all segmentations that pass its node
-    up_to: np.ndarray  # the same, summed over the node's edges so far
+    log_chance: np.ndarray
+    up_to: np.ndarray  # chances summed over the node's edges so far
 
 
 def build_lattice(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Lattice:
     """The lattice of the units ``data[start:end]``, which fill ``data`` without gaps."""
     n = len(data)
-    unit_end = np.repeat(end, end - start)
-    at, state = np.arange(n), np.zeros(n, np.int64)
+    unit_end = np.repeat(end, end - start).astype(np.int32)
+    at = np.arange(n, dtype=np.int32)
+    place, stop, state = at, unit_end, np.zeros(n, np.int32)
     sources, targets, found = [at[:0]], [at[:0]], [at[:0]]
-    length = 0
     while len(at):
-        state = vocabulary.next[state, data[at + length]]
-        length += 1
+        state = vocabulary.next[state, data[place]]
+        on = np.flatnonzero(state)
+        at, place, stop, state = at[on], place[on] + np.int32(1), stop[on], state[on]
         piece = vocabulary.piece[state]
-        hit = (state > 0) & (piece >= 0)
+        hit = np.flatnonzero(piece >= 0)
         sources.append(at[hit])
-        targets.append(at[hit] + length)
+        targets.append(place[hit])
         found.append(piece[hit])
-        more = (state > 0) & (at + length < unit_end[at])
-        at, state = at[more], state[more]
+        more = np.flatnonzero(place < stop)
+        at, place, stop, state = at[more], place[more], stop[more], state[more]
     # Characters that are no pieces are spelled out in bytes.
     lead = (data & 0xC0) != 0x80
     lead[start] = True
@@ -144,9 +162,9 @@ def build_lattice(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end:
     source, target = np.concatenate(sources), np.concatenate(targets)
     character = np.cumsum(lead)
     has_piece[source[lead[source] & np.append(lead, True)[target] & (character[target - 1] == character[source])]] = True
-    spelled = np.flatnonzero(~np.repeat(has_piece[opens], width))
+    spelled = np.flatnonzero(~np.repeat(has_piece[opens], width)).astype(np.int32)
     source = np.concatenate([source, spelled])
-    target = np.concatenate([target, spelled + 1])
+    target = np.concatenate([target, spelled + np.int32(1)])
     piece = np.concatenate([*found, vocabulary.of_byte[data[spelled]]])
     order = np.argsort(source, kind="stable")
     source, target, piece = source[order], target[order], piece[order]
@@ -171,11 +189,12 @@ def build_lattice(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end:
         edges = np.arange(degree.sum()) + np.repeat(first[nodes] - bounds, degree)
         value[edges] = weight[edges] + np.where(ends_unit[target[edges]], 0.0, to_end[target[edges]])
         to_end[nodes] = np.logaddexp.reduceat(value[edges], bounds)
-    chance = np.exp(value - to_end[source])
+    log_chance = value - to_end[source]
+    chance = np.exp(log_chance)
     sums = np.append(0.0, np.cumsum(chance))
     up_to = sums[1:] - sums[first[source]]
     up_to[first[1:] - 1] = 2.0  # rounding must not lead past a node's last edge
-    return Lattice(first, source, piece, target, chance, up_to)
+    return Lattice(first, source, piece, target, chance, log_chance, up_to)
 
 
 def _walk(lattice: Lattice, node: np.ndarray, stop: np.ndarray, *key: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -219,20 +238,23 @@ class _Search:
 
     def add(self, way: np.ndarray, fresh_from: int, value: float) -> None:
         """Records a segmentation and the sets that branch off it from a position on."""
-        chance = self.lattice.chance[way]
-        before = np.append(0.0, np.cumsum(np.log(chance)))
-        n = len(self.found)
-        with np.errstate(divide="ignore"):
-            rest = before[:-1] + np.log(np.maximum(1.0 - chance, 0.0))
-        node = self.lattice.node[way]
-        rest[self.lattice.first[node + 1] - self.lattice.first[node] == 1] = -np.inf
-        rest[:fresh_from] = -np.inf
-        maxima = np.full(len(way), -np.inf)
-        open_ = np.isfinite(rest)
-        noise = _uniform(self.key, n + 101, np.flatnonzero(open_))
-        maxima[open_] = _bounded(_gumbel(rest[open_], noise), value)
+        lattice, n = self.lattice, 256
+        while True:
+            part = way[:n]
+            before = np.append(0.0, np.cumsum(lattice.log_chance[part]))
+            if n >= len(way) or before[-1] < _NEGLIGIBLE:
+                break
+            n *= 4
+        node = lattice.node[part]
+        branches = lattice.first[node + 1] - lattice.first[node] > 1
+        branches[:fresh_from] = False
+        rest = 1.0 - lattice.chance[part]
+        at = np.flatnonzero(branches & (rest > 0))
+        maxima = np.full(len(part), -np.inf)
+        noise = _uniform(self.key, len(self.found) + 101, at)
+        maxima[at] = _bounded(_gumbel(before[at] + np.log(rest[at]), noise), value)
         self.found.append(way)
-        self.log_chance.append(float(before[-1]))
+        self.log_chance.append(float(before[-1] if len(part) == len(way) else lattice.log_chance[way].sum()))
         self.maxima.append(maxima)
         self.before.append(before)
         self.taken.append({})
@@ -245,23 +267,33 @@ class _Search:
 
     def branch(self, value: float, i: int, at: int, unit_stop: int, tail_from: int) -> None:
         """Draws the segmentation that holds a set's maximum and closes the set around it."""
-        lattice, way, n = self.lattice, self.found[i], len(self.found)
+        lattice, way, n, key = self.lattice, self.found[i], len(self.found), int(self.key)
         node = int(lattice.node[way[at]])
         taken = self.taken[i].setdefault(at, {int(way[at])})
-        edges = np.array([e for e in range(lattice.first[node], lattice.first[node + 1]) if e not in taken])
-        sums = np.cumsum(lattice.chance[edges])
-        u = _uniform(self.key, n + 201, at)[0] * sums[-1]
-        edge = int(edges[min(np.searchsorted(sums, u), len(edges) - 1)])
+        edge, rest = self._pick(node, taken, _uniform_one(key, n + 201, at))
         taken.add(edge)
-        rest = sums[-1] - lattice.chance[edge]
         self.maxima[i][at] = -np.inf
-        if len(edges) > 1 and rest > 0:
+        if rest > 0:
             location = np.array([self.before[i][at] + np.log(rest)])
-            self.maxima[i][at] = _bounded(_gumbel(location, _uniform(self.key, n + 301, at)), value)[0]
-        after, to = np.zeros(0, np.int64), np.array([lattice.to[edge]])
-        if to[0] < unit_stop:
-            after, _ = _walk(lattice, to, np.array([unit_stop]), np.array([self.key]), n + 401)
-        self.add(np.concatenate([way[:at], [edge], after, self.tails[n][tail_from:]]), at + 1, value)
+            noise = np.array([_uniform_one(key, n + 301, at)])
+            self.maxima[i][at] = _bounded(_gumbel(location, noise), value)[0]
+        fresh = [edge]
+        while (to := int(lattice.to[fresh[-1]])) < unit_stop:
+            fresh.append(self._pick(to, (), _uniform_one(key, n + 401, at, len(fresh)))[0])
+        self.add(np.concatenate([way[:at], fresh, self.tails[n][tail_from:]]), at + 1, value)
+
+    def _pick(self, node: int, without: Collection[int], u: float) -> tuple[int, float]:
+        """A random edge of ``node``, and the chance of those that are then left."""
+        first = int(self.lattice.first[node])
+        chance = self.lattice.chance[first : int(self.lattice.first[node + 1])].tolist()
+        open_ = [(first + i, p) for i, p in enumerate(chance) if first + i not in without]
+        total = sum(p for _, p in open_)
+        left = u * total
+        for edge, p in open_:
+            left -= p
+            if left < 0:
+                break
+        return edge, total - p if len(open_) > 1 else 0.0
 
 
 def sample_texts(
@@ -344,7 +376,7 @@ def sample_segmentations(
         for batch in batches:
             ids = batch.column(0)
             keys = ids.fill_null(0).to_numpy(zero_copy_only=False)
-            for at, texts in text_groups(batch, "text"):
+            for at, texts in text_groups(batch, "text", _GROUP_BYTES):
                 found = list(sample_texts(vocabulary, texts, keys[at : at + len(texts)], samples))
                 text, number, way, chance, included = zip(*found)
                 offsets = pa.array(np.cumsum([0, *map(len, way)]), pa.int32())

@@ -103,13 +103,13 @@ def word_hash(word: str) -> int:
     return int(find_words([word.encode()])[1].hash[0])
 
 
-def text_groups(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, list[bytes | None]]]:
-    """The texts of a record batch in groups of bounded size, each with its first row's position."""
+def text_groups(batch: pa.RecordBatch, column: str, most: int = GROUP_BYTES) -> Iterator[tuple[int, list[bytes | None]]]:
+    """The texts of a record batch in groups of at most ``most`` bytes (or one text), each with its first row's position."""
     values = batch.column(column).cast(pa.binary() if pa.types.is_string(batch.column(column).type) else pa.large_binary())
     at, group, size = 0, [], 0
     for i, value in enumerate(values):
         text = value.as_py()
-        if group and size + len(text or b"") > GROUP_BYTES:
+        if group and size + len(text or b"") > most:
             yield at, group
             at, group, size = i, [], 0
         group.append(text)
