@@ -41,8 +41,8 @@ class Encoder:
     """Ids of whole texts, encoding each different space-delimited piece of text once.
 
     Byte-level BPE vocabularies split a text before merging, always between a
-    visible character and a following space. Pieces cut there encode the same
-    alone as in their text.
+    visible character and a following space or line feed. Pieces cut there
+    encode the same alone as in their text.
     """
 
     def __init__(self, path: str):
@@ -66,9 +66,10 @@ class Encoder:
             # One call for many: line feeds keep them apart.
             part = plain[at : at + 4096]
             ids = self._ids("\n".join(u.decode() for u in part))
-            pieces = np.split(ids, np.flatnonzero(ids == self.line_feed[0]))
-            if len(pieces) == len(part):
-                self.known.update((u, x[i > 0 :].tobytes()) for i, (u, x) in enumerate(zip(part, pieces)))
+            ends = [*np.flatnonzero(ids == self.line_feed[0]).tolist(), len(ids)]
+            if len(ends) == len(part):
+                packed = ids.tobytes()
+                self.known.update((u, packed[4 * a + 4 : 4 * b]) for u, a, b in zip(part, [-1, *ends], ends))
         for u in units:
             if u not in self.known:
                 self.known[u] = self._ids(u.decode()).tobytes()
@@ -78,11 +79,14 @@ class Encoder:
         lengths = np.fromiter((len(t or b"") for t in texts), np.int64, len(texts))
         buffer = b"".join(t or b"" for t in texts)
         data = np.frombuffer(buffer, np.uint8)
+        # White space beyond ASCII ends in a byte after one of these; leaving a text uncut is always right.
+        visible = data > 32
+        visible[1:] &= (data[1:] < 128) | ~np.isin(data[:-1], [0xC2, 0x80, 0x81, 0x9A])
+        visible[:1] &= data[:1] < 128
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32)
-        # White space beyond ASCII ends in a byte after one of these; staying uncut is always right.
-        cut[2:-1] &= (data[1:-1] < 128) | ~np.isin(data[:-2], [0xC2, 0x80, 0x81, 0x9A])
-        cut[1:2] &= data[:1] < 128
+        cut[1:-1] = visible[:-1] & ((data[1:] == 32) | (data[1:] == 10))
+        # A single line feed before a letter or sign stands alone, too.
+        cut[2:-1] |= visible[:-2] & (data[1:-1] == 10) & (data[2:] > 32) & (data[2:] < 127)
         ends = np.cumsum(lengths)
         cut[ends - lengths] = True
         cut[-1] = False
@@ -219,44 +223,52 @@ def read_grammar(row: dict) -> Grammar:
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, start, ids`` of every document; ``start`` counts the ids of all documents before it."""
-    shards = spark.read.parquet(folder)
-    sizes = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    # One row per written partition.
-    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("shard")) - F.col("n_ids")
-    starts = shards.select("part", "shard", "n_ids").withColumn("within", within).join(before, "part")
-    placed = shards.join(starts.select("part", "shard", (F.col("before") + F.col("within")).alias("first")), ["part", "shard"])
+    """``part, shard, offset, doc_id, ids`` of every document; ``offset`` counts the ids before it in its shard."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["part", "shard", "offset", "doc_id", "ids"]
         for batch in batches:
             for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                ids = expand(read_grammar(row))
                 ends = np.cumsum(row["doc_lengths"])
-                offsets = pa.array(np.append(0, ends), pa.int32())
-                lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
-                start = row["first"] + ends - row["doc_lengths"]
-                yield pa.record_batch([pa.array(row["doc_ids"], pa.int64()), pa.array(start), lists], ["doc_id", "start", "ids"])
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(expand(read_grammar(row)), pa.int32()))
+                place = [pa.array([row[k]] * len(ends), pa.int32()) for k in ("part", "shard")]
+                columns = [*place, pa.array(ends - row["doc_lengths"]), pa.array(row["doc_ids"], pa.int64()), lists]
+                yield pa.record_batch(columns, names)
+
+    return spark.read.parquet(folder).mapInArrow(documents, "part int, shard int, offset long, doc_id long, ids array<int>")
 
-    return placed.mapInArrow(documents, "doc_id long, start long, ids array<int>")
+
+def shard_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """``part, shard, first``: how many ids all shards before one hold."""
+    shards = spark.read.parquet(folder).select("part", "shard", "n_ids")
+    sizes = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    # One row per written partition.
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("shard")) - F.col("n_ids")
+    return shards.withColumn("within", within).join(before, "part").select(
+        "part", "shard", (F.col("before") + F.col("within")).alias("first")
+    )
 
 
 def id_checksums(tokens: DataFrame) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` (over little-endian unsigned 32-bit ids) from ``read_tokens``."""
+    """``read_tokens`` with ``n_tokens`` and ``ids_crc32`` (over little-endian unsigned 32-bit ids) for the ids."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(2)
+            lists = batch.column("ids")
             ids, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             found = [pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())]
-            yield pa.record_batch([batch.column(0), batch.column(1), *found], ["doc_id", "start", "n_tokens", "ids_crc32"])
+            yield pa.record_batch([*batch.columns[:4], *found], [*batch.schema.names[:4], "n_tokens", "ids_crc32"])
 
-    return tokens.mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return tokens.mapInArrow(check, "part int, shard int, offset long, doc_id long, n_tokens long, ids_crc32 long")
 
 
 def stored_token_checksums(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Writes the ids of ``docs`` to new files, reads them back and gives each document's place and checksum."""
     folder = f"{new_run_folder(docs.sparkSession, 'tokens')}/shards"
     write_tokens(docs, folder, tokenizer)
-    return id_checksums(read_tokens(docs.sparkSession, folder))
+    sums = id_checksums(read_tokens(docs.sparkSession, folder))
+    return sums.join(shard_starts(docs.sparkSession, folder), ["part", "shard"]).select(
+        "doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
+    )
