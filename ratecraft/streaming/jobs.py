@@ -16,23 +16,25 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import nearest_week
 from ratecraft.session import new_run_folder
-from ratecraft.sources.lines import check_rating_lines, rating_outcomes
-from ratecraft.sources.tables import RATING_LINES_SCHEMA, RATINGS_SCHEMA
+from ratecraft.sources.loader import LineLoader
+from ratecraft.sources.tables import RATING_LINES_SCHEMA, RATINGS_SCHEMA, table_path
 from ratecraft.streaming.sinks import KeyedUpdateLog
 
-# Copies of one (file, line_no) arrive with the same receive time; state for a
-# line is kept this long past the newest receive time seen.
-LINE_DEDUP_DELAY = "2 days"
-
-
-def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A file stream of Parquet files in ``folder`` (optionally only names matching ``pattern``)."""
+def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A file stream of the Parquet files at ``path``, which may be a glob pattern."""
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def table_pattern(data_dir: str, name: str) -> str:
+    """A pattern that matches only this table, be it one file or a folder of part files.
+
+    A stream reads folders; given a pattern it also takes a single file.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
@@ -90,37 +92,23 @@ class WeeklyMeanStream:
 class RatingLinesStream:
     """Continuous load of delivered rating lines into a parsed and a quarantine table.
 
-    A (file, line_no) is taken once however often it arrives. Each line is
-    parsed once and written, partitioned by outcome, through a file sink that
-    commits each batch exactly once: ``status=parsed`` is the parsed table and
-    ``status=rejected`` the quarantine.
+    Each batch goes through the line loader, which appends only (file, line_no)
+    keys it does not hold yet. So a line is taken once however often and however
+    late it arrives, and a batch repeated after a failure adds nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.path = os.path.join(folder, "checked")
+        self.loader = LineLoader(spark, folder, "ratings")
         self.checkpoint = os.path.join(folder, "checkpoint")
 
-    def _deduplicated(self, lines: DataFrame) -> DataFrame:
-        return lines.withWatermark("received_at", LINE_DEDUP_DELAY).dropDuplicatesWithinWatermark(
-            ["file", "line_no"]
-        )
-
     def start(self, lines: DataFrame, trigger_once: bool = True):
-        checked = check_rating_lines(self._deduplicated(lines), deduplicate=False)
-        q = (
-            checked.writeStream.format("parquet")
-            .outputMode("append")
-            .partitionBy("status")
-            .option("path", self.path)
-        )
-        return _run(q, self.checkpoint, trigger_once)
+        return _run(lines.writeStream.foreachBatch(lambda batch, _: self.loader.load(batch)), self.checkpoint, trigger_once)
 
     def parsed(self) -> DataFrame:
-        return rating_outcomes(self.spark.read.parquet(self.path))[0]
+        return self.loader.parsed()
 
     def rejected(self) -> DataFrame:
-        return rating_outcomes(self.spark.read.parquet(self.path))[1]
+        return self.loader.rejected()
 
 
 def _await(queries) -> None:
@@ -131,19 +119,19 @@ def _await(queries) -> None:
 def stream_movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per movie, kept by a streaming aggregate over the ratings table."""
     job = MovieCountsStream(spark, new_run_folder(spark, "stream-movie-counts"))
-    _await(job.start(read_stream(spark, data_dir, RATINGS_SCHEMA, "ratings.parquet")))
+    _await(job.start(read_stream(spark, table_pattern(data_dir, "ratings"), RATINGS_SCHEMA)))
     return job.result()
 
 
 def stream_weekly_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per week, kept by a streaming aggregate over the ratings table."""
     job = WeeklyMeanStream(spark, new_run_folder(spark, "stream-weekly-mean"))
-    _await(job.start(read_stream(spark, data_dir, RATINGS_SCHEMA, "ratings.parquet")))
+    _await(job.start(read_stream(spark, table_pattern(data_dir, "ratings"), RATINGS_SCHEMA)))
     return job.result()
 
 
 def stream_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating lines loaded continuously into parsed and quarantine tables."""
     job = RatingLinesStream(spark, new_run_folder(spark, "stream-rating-lines"))
-    _await(job.start(read_stream(spark, data_dir, RATING_LINES_SCHEMA, "rating_lines.parquet")))
+    _await(job.start(read_stream(spark, table_pattern(data_dir, "rating_lines"), RATING_LINES_SCHEMA)))
     return job.parsed()

@@ -7,6 +7,7 @@ import datetime as dt
 
 from ratecraft.sources.lines import parse_rating_lines
 from ratecraft.sources.tables import RATING_LINES_SCHEMA, RATINGS_SCHEMA
+from ratecraft.streaming import jobs
 from ratecraft.streaming.jobs import MovieCountsStream, RatingLinesStream, WeeklyMeanStream, read_stream
 
 
@@ -60,3 +61,24 @@ def test_line_load_takes_each_line_once_across_restarts(spark, tmp_path):
     assert sorted(map(tuple, job.parsed().collect())) == sorted(map(tuple, want_parsed.collect()))
     got_rejected = sorted(tuple(r)[:3] for r in job.rejected().collect())
     assert got_rejected == sorted(tuple(r)[:3] for r in want_rejected.collect())
+
+
+def test_registered_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    for name in ("ratings", "rating_lines"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    # A neighbour whose name only begins alike must not be read.
+    spark.range(3).write.parquet(str(tmp_path / "ratings.parquet_old"))
+    for job in (jobs.stream_movie_rating_counts, jobs.stream_weekly_mean_rating, jobs.stream_rating_lines):
+        bag = lambda df: sorted(tuple(map(str, r)) for r in df.collect())
+        assert bag(job(spark, str(tmp_path))) == bag(job(spark, small_dir))
+
+
+def test_a_late_line_is_loaded(spark, tmp_path):
+    incoming = tmp_path / "lines"
+    # Made-up delivered lines; the second delivery is five days older than the first.
+    new, old = dt.datetime(2004, 3, 9), dt.datetime(2004, 3, 4)
+    job = RatingLinesStream(spark, str(tmp_path / "load"))
+    for i, rows in enumerate([[("a.dat", 1, "1::2::4::100", new)], [("b.dat", 1, "3::4::5::200", old)], [("b.dat", 1, "3::4::5::200", old)]]):
+        _drop(spark, rows, RATING_LINES_SCHEMA, incoming, f"d{i}")
+        _run(job, read_stream(spark, str(incoming / "*"), RATING_LINES_SCHEMA))
+    assert sorted(r["file"] for r in job.parsed().collect()) == ["a.dat", "b.dat"]
