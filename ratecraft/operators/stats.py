@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 EDGE_FUZZ = 1e-8
 # Quartile probabilities of the box statistics.
 QUARTILES = [0.25, 0.5, 0.75]
-# Groups up to this size get exact quartiles in the approximate variant, and
-# larger ones a sketch with this accuracy (rank error at most 1 / accuracy).
-EXACT_GROUP_LIMIT = 200
+# Ranks kept of each group for approximate quartiles, and the sketch's accuracy
+# (rank error at most 1 / accuracy).
+SKETCH_POINTS = 1000
 SKETCH_ACCURACY = 10000
 
 
@@ -102,29 +102,30 @@ def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
 def approx_box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n and approximate quartiles within 1% in rank.
 
-    Small groups (up to ``EXACT_GROUP_LIMIT`` values) get exact interpolated
-    quartiles; larger groups a mergeable quantile sketch of bounded size, so no
-    group's values are ever held whole.
+    A sketch of bounded size gives each group's values at ``SKETCH_POINTS``
+    evenly spread ranks. Quartiles are interpolated between the neighbours in
+    the order of all m values, read from the points nearest to them; in a group
+    with fewer values than points that is every value itself.
     """
-    v = F.col(value)
-    sizes = values.groupBy(group).agg(F.count(F.lit(1)).alias("_m")).withColumnRenamed(group, "_g")
-    # One row per group: years are four-character numbers, so this is small.
-    flagged = values.join(F.broadcast(sizes), values[group].eqNullSafe(sizes["_g"]), "inner").drop("_g")
-    small = F.col("_m") <= F.lit(EXACT_GROUP_LIMIT)
-    q = flagged.groupBy(group).agg(
+    points = [(j + 0.5) / SKETCH_POINTS for j in range(SKETCH_POINTS)]
+    q = values.groupBy(group).agg(
         F.count(F.lit(1)).alias("n_movies"),
-        F.percentile(F.when(small, v), QUARTILES).alias("_exact"),
-        F.percentile_approx(F.when(~small, v), QUARTILES, SKETCH_ACCURACY).alias("_approx"),
-    )
-    pick = [F.coalesce(F.col("_exact")[i], F.col("_approx")[i].cast("double")) for i in range(3)]
-    return q.select(
-        group,
-        F.col("n_movies").cast("bigint").alias("n_movies"),
-        pick[0].cast("double").alias("q1"),
-        pick[1].cast("double").alias("median"),
-        pick[2].cast("double").alias("q3"),
+        F.count(value).alias("_m"),
+        F.percentile_approx(value, points, SKETCH_ACCURACY).alias("_points"),
     )
 
+    def at(rank: Column) -> Column:
+        return F.get("_points", F.floor((rank + 0.5) / F.col("_m") * SKETCH_POINTS).cast("int")).cast("double")
+
+    def quartile(p: float) -> Column:
+        place = (F.col("_m") - 1) * F.lit(p)
+        low = F.floor(place)
+        high = F.least(low + 1, F.col("_m") - 1)
+        return at(low) + (at(high) - at(low)) * (place - low)
+
+    names = zip(("q1", "median", "q3"), QUARTILES)
+    return q.select(group, F.col("n_movies").cast("bigint").alias("n_movies"), *(quartile(p).alias(c) for c, p in names))
+
 
 def _whiskers(values: DataFrame, q: DataFrame, group: str, value: str) -> DataFrame:
     v = F.col(value)

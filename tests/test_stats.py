@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratecraft.operators import profile, sketches, smooth, stats
 from ratecraft.operators.facts import enrich
@@ -110,3 +111,19 @@ def test_spline_follows_a_line(spark):
     assert len(rows) == 80
     for r in rows:
         assert r["fit"] == pytest.approx(2.0 + 0.1 * r["x"], abs=1e-6)
+
+
+@pytest.mark.parametrize("m", [1, 2, 3, 199, 200, 201, 999, 1001, 20_000])
+def test_approximate_quartiles_of_any_group_size(spark, m):
+    df = spark.range(m).select(F.lit("g").alias("g"), (F.col("id") * 3).alias("n"))
+    row = stats.approx_box_stats(df, "g", "n").first()
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        assert row[name] == pytest.approx(3 * (m - 1) * p, abs=max(1e-9, 0.01 * 3 * m if m > 1000 else 0))
+
+
+def test_heavy_hitters_with_a_small_share(spark):
+    # 1,500 values hold 0.06% each; the rest occur once.
+    df = spark.range(1_000_000).select(F.when(F.col("id") < 900_000, F.col("id") % 1500).otherwise(F.col("id")).alias("k"))
+    found = {r["k"]: r["n_est"] for r in sketches.heavy_hitters(df.repartition(16), "k", min_share=0.0005).collect()}
+    assert set(found) == set(range(1500))
+    assert all(n == pytest.approx(600, rel=0.1) for n in found.values())
