@@ -66,6 +66,42 @@ def with_time_keys(df: DataFrame, ts: str = "ts") -> DataFrame:
     )
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per user and movie: the latest non-null rating, and ``n``, how many there were.
+
+    A null time is older than any other; at equal times the larger rating wins.
+    The latest is a maximum, so it combines before the shuffle and does not
+    depend on the order in which rows arrive.
+    """
+    latest = F.max(F.struct(F.col("ts").isNotNull().alias("timed"), "ts", "rating")).alias("latest")
+    return (
+        ratings.where("rating is not null")
+        .groupBy("user_id", "movie_id")
+        .agg(latest, F.count(F.lit(1)).alias("n"))
+        .select("user_id", "movie_id", "latest.rating", "latest.ts", "n")
+    )
+
+
+def merge_catalogue(movies: DataFrame, entries: DataFrame) -> DataFrame:
+    """The catalogue after delivered ``entries`` (``file, line_no, movie_id, title, genres``).
+
+    Entries apply in order of file and line; an empty text leaves what is
+    there. ``change`` is ``new``, ``changed`` or ``same``. The last text that is
+    not empty is a maximum by position, so no movie's entries are gathered.
+    """
+    place = F.struct("file", "line_no")
+    last = lambda c: F.max_by(c, F.when(F.col(c) != "", place)).alias(f"new_{c}")
+    delivered = entries.groupBy("movie_id").agg(last("title"), last("genres")).withColumn("delivered", F.lit(True))
+    start = choose_titles(movies).withColumn("known", F.lit(True))
+    before = lambda c: F.when(F.col("known").isNull(), F.lit("")).otherwise(F.col(c))
+    after = lambda c: F.coalesce(f"new_{c}", before(c))
+    same = after("title").eqNullSafe(F.col("title")) & after("genres").eqNullSafe(F.col("genres"))
+    change = F.when(F.col("known").isNull(), "new").when(same, "same").otherwise("changed")
+    return start.join(delivered, "movie_id", "full").select(
+        "movie_id", after("title").alias("title"), after("genres").alias("genres"), change.alias("change")
+    )
+
+
 # The rating columns tell facts apart; every other fact column follows from them.
 FACT_IDENTITY = ["user_id", "movie_id", "rating", "ts"]
 

@@ -108,3 +108,20 @@ def most_rated(facts: DataFrame) -> DataFrame:
 def preview(facts: DataFrame, n: int = 5) -> DataFrame:
     """A quick look at ``n`` rows; which rows is not fixed."""
     return facts.limit(n)
+
+
+def genre_counts(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``genre, n, mean_rating``: names are trimmed and lower-cased, and count once per rating.
+
+    Ratings are summed per movie before genres are looked up, so a movie with
+    very many ratings is one row in the join.
+    """
+    movies = ratings.groupBy("movie_id").agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    trimmed = F.transform(F.split("genres", r"\|"), lambda g: F.lower(F.regexp_replace(g, r"(?U)^\s+|\s+$", "")))
+    names = F.array_distinct(F.filter(trimmed, lambda g: g != ""))
+    return (
+        movies.join(catalogue.select("movie_id", names.alias("names")), "movie_id", "left")
+        .select(F.explode_outer("names").alias("genre"), "n", "total")
+        .groupBy("genre")
+        .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+    )

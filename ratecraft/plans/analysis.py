@@ -149,7 +149,7 @@ def facts_model(ws: Workspace, lam: float) -> EffectsModel:
     """The four-term model fitted on all facts at ``lam``, with its tables written."""
     return ws.memo(
         ("facts_model", float(lam)),
-        lambda: fit(ws.facts(), ALL_TERMS, [lam], store=ws.store, prefix=f"facts_model_{_tag(lam)}"),
+        lambda: fit(ws.stored_facts(), ALL_TERMS, [lam], store=ws.store, prefix=f"facts_model_{_tag(lam)}"),
     )
 
 

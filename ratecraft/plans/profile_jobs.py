@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecraft.operators import profile
+from ratecraft.operators.facts import choose_titles, latest_ratings
 from ratecraft.operators.facts import movie_release_years as release_years_of
 from ratecraft.plans.facts_sql import CATALOGUE_SQL, RELEASE_YEAR_SQL, with_facts
 from ratecraft.plans.workspace import workspace
@@ -54,7 +55,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall mean rating and the number of facts."""
-    return profile.global_mean(workspace(spark, data_dir).facts())
+    return profile.global_mean(workspace(spark, data_dir).rated())
 
 
 GLOBAL_MEAN_RATING_SQL = with_facts("SELECT avg(rating) AS mu, count(*)::BIGINT AS n FROM facts")
@@ -62,7 +63,7 @@ GLOBAL_MEAN_RATING_SQL = with_facts("SELECT avg(rating) AS mu, count(*)::BIGINT
 
 def distinct_users_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct movies and users, the grid size and its density."""
-    return profile.distinct_counts(workspace(spark, data_dir).facts())
+    return profile.distinct_counts(workspace(spark, data_dir).rated())
 
 
 DISTINCT_USERS_MOVIES_SQL = with_facts(
@@ -76,7 +77,7 @@ DISTINCT_USERS_MOVIES_SQL = with_facts(
 
 def rating_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rating value was given."""
-    return profile.counts_by(workspace(spark, data_dir).facts(), "rating")
+    return profile.counts_by(workspace(spark, data_dir).rated(), "rating")
 
 
 RATING_FREQUENCY_SQL = with_facts(
@@ -86,7 +87,7 @@ RATING_FREQUENCY_SQL = with_facts(
 
 def movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of ratings per movie."""
-    return profile.counts_by(workspace(spark, data_dir).facts(), "movie_id")
+    return profile.counts_by(workspace(spark, data_dir).rated(), "movie_id")
 
 
 MOVIE_RATING_COUNTS_SQL = with_facts(
@@ -96,7 +97,7 @@ MOVIE_RATING_COUNTS_SQL = with_facts(
 
 def user_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of ratings per user."""
-    return profile.counts_by(workspace(spark, data_dir).facts(), "user_id")
+    return profile.counts_by(workspace(spark, data_dir).rated(), "user_id")
 
 
 USER_RATING_COUNTS_SQL = with_facts(
@@ -143,7 +144,7 @@ MOVIE_RATING_RATE_SQL = with_facts(
 
 def weekly_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per rating week."""
-    return profile.mean_by(workspace(spark, data_dir).facts(), "week")
+    return profile.mean_by(workspace(spark, data_dir).rated(), "week")
 
 
 WEEKLY_MEAN_RATING_SQL = with_facts(
@@ -153,7 +154,7 @@ WEEKLY_MEAN_RATING_SQL = with_facts(
 
 def user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw mean rating per user."""
-    return profile.mean_by(workspace(spark, data_dir).facts(), "user_id")
+    return profile.mean_by(workspace(spark, data_dir).rated(), "user_id")
 
 
 USER_MEAN_RATING_SQL = with_facts(
@@ -173,3 +174,30 @@ MOST_RATED_TITLES_SQL = with_facts(
 )
 
 
+def movie_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of ratings and mean rating per genre; ratings without a genre form one row."""
+    ws = workspace(spark, data_dir)
+    return profile.genre_counts(ws.rated(), choose_titles(ws.table("movies")))
+
+
+MOVIE_GENRE_COUNTS_SQL = with_facts(
+    """, named AS (
+  SELECT rating, list_distinct(list_filter(
+    list_transform(string_split(genres, '|'), lambda g: lower(regexp_replace(g, '^\\s+|\\s+$', '', 'g'))), lambda g: g <> '')) AS names
+  FROM facts)
+SELECT genre, count(*)::BIGINT AS n, avg(rating) AS mean_rating
+FROM (SELECT rating, unnest(CASE WHEN len(names) > 0 THEN names ELSE [NULL] END) AS genre FROM named)
+GROUP BY genre"""
+)
+
+
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating of each movie, with the number of ratings it stands for."""
+    return latest_ratings(workspace(spark, data_dir).table("ratings"))
+
+
+CURRENT_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, ts, n FROM (
+  SELECT *, count(*) OVER (PARTITION BY user_id, movie_id)::BIGINT AS n,
+         row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) AS place
+  FROM ratings WHERE rating IS NOT NULL) WHERE place = 1"""

@@ -1,19 +1,20 @@
 """One analysis over one data folder: the tables it writes and reuses.
 
-A workspace writes the rating facts once, then the splits, tuning curves and
-models as they are asked for, and hands later jobs the written tables. Jobs
+A workspace writes the rating facts, splits, tuning curves and models once, as
+they are asked for, and hands later jobs the written tables. Jobs that pass over
+the facts once read the input tables instead. Jobs
 run in the same session over the same unchanged inputs share a workspace, so
 the facts and splits are built once, as a data team would schedule them.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecraft.operators.facts import FACT_COLUMNS, enrich
+from ratecraft.operators.facts import FACT_COLUMNS, enrich, with_time_keys
 from ratecraft.plans.store import TableStore
 from ratecraft.sources.tables import SCHEMAS, read_table, table_path
 
@@ -21,16 +22,21 @@ _LOCK = threading.Lock()
 _WORKSPACES: dict[tuple, "Workspace"] = {}
 
 
-def _signature(data_dir: str) -> tuple:
-    parts = []
-    for name in SCHEMAS:
-        path = table_path(data_dir, name)
-        try:
-            st = os.stat(path)
-            parts.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            parts.append((name, None, None))
-    return tuple(parts)
+def _signature(spark: SparkSession, data_dir: str) -> tuple | None:
+    """Paths, sizes and times of all input files, from Spark's own file system; null if they can't be listed."""
+    jvm, conf, files = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf(), []
+    try:
+        for name in SCHEMAS:
+            path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+            system = path.getFileSystem(conf)
+            if system.exists(path):
+                found = system.listFiles(path, True)
+                while found.hasNext():
+                    status = found.next()
+                    files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    except Py4JJavaError:
+        return None
+    return tuple(sorted(files))
 
 
 class Workspace:
@@ -56,10 +62,20 @@ class Workspace:
                 self._facts = self.store.write(built, "facts")
             return self._facts
 
-    def facts(self) -> DataFrame:
-        """The rating facts (the nine fact columns), read from the written table."""
+    def stored_facts(self) -> DataFrame:
+        """The nine fact columns from the written table, for jobs that pass over them several times."""
         return self.numbered_facts().select(*FACT_COLUMNS)
 
+    def facts(self) -> DataFrame:
+        """The nine fact columns for a single pass: from the written table if there is one, else joined on the fly."""
+        if self._facts is not None:
+            return self.stored_facts()
+        return enrich(self.table("ratings"), self.table("movies"))
+
+    def rated(self) -> DataFrame:
+        """The facts without their catalogue columns, straight from the ratings."""
+        return with_time_keys(self.table("ratings").where("rating is not null"))
+
     def memo(self, key: tuple, build):
         """Builds a value once per workspace (tables written, scalars collected)."""
         with self.lock:
@@ -69,8 +85,11 @@ class Workspace:
 
 
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """The shared workspace for ``data_dir`` in this session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _signature(data_dir))
+    """The shared workspace for ``data_dir`` in this session; a new one if its files changed or can't be listed."""
+    signature = _signature(spark, data_dir)
+    if signature is None:
+        return Workspace(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, signature)
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None:
