@@ -31,8 +31,10 @@ END_ID = 2
 # Rounds of pair replacement, and how often a pair must occur in its shard to be replaced.
 ROUNDS = 4
 MIN_COUNT = 64
+# Bytes of the texts in one shard.
+SHARD_BYTES = 2 << 20
 # Texts remembered with their ids by one Python worker.
-CACHED_UNITS = 600_000
+CACHED_UNITS = 400_000
 # One word, perhaps after a space: next to line feeds it encodes as it does alone.
 _PLAIN = re.compile(r" ?\S(?:[^\n]*\S)?")
 
@@ -62,10 +64,11 @@ class Encoder:
         if len(self.known) + len(units) > CACHED_UNITS:
             self.known = {}
         plain = [u for u in units if len(self.line_feed) == 1 and _PLAIN.fullmatch(u.decode())]
-        for at in range(0, len(plain), 4096):
-            # One call for many: line feeds keep them apart.
-            part = plain[at : at + 4096]
-            ids = self._ids("\n".join(u.decode() for u in part))
+        parts = [plain[i : i + 256] for i in range(0, len(plain), 256)]
+        # One text for many words: line feeds keep them apart.
+        found = self.tokenizer.encode_batch_fast([b"\n".join(p).decode() for p in parts], add_special_tokens=False)
+        for part, encoding in zip(parts, found):
+            ids = np.array(encoding.ids, "<u4")
             ends = [*np.flatnonzero(ids == self.line_feed[0]).tolist(), len(ids)]
             if len(ends) == len(part):
                 packed = ids.tobytes()
@@ -189,7 +192,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, number = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at, texts in text_groups(batch, "text"):
+            for at, texts in text_groups(batch, "text", SHARD_BYTES):
                 ids, n = encode.encode(texts)
                 ids, n = np.insert(ids, np.cumsum(n), END_ID), n + 1
                 base = max(encode.vocabulary, END_ID + 1)
