@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -58,17 +58,16 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, units: list[bytes]) -> None:
         if len(self.known) + len(units) > CACHED_UNITS:
             self.known = {}
         plain = [u for u in units if len(self.line_feed) == 1 and _PLAIN.fullmatch(u.decode())]
-        parts = [plain[i : i + 256] for i in range(0, len(plain), 256)]
-        # One text for many words: line feeds keep them apart.
-        found = self.tokenizer.encode_batch_fast([b"\n".join(p).decode() for p in parts], add_special_tokens=False)
-        for part, encoding in zip(parts, found):
-            ids = np.array(encoding.ids, "<u4")
+        for at in range(0, len(plain), 256):
+            # One text for many words: line feeds keep them apart.
+            part = plain[at : at + 256]
+            ids = self._ids(b"\n".join(part).decode())
             ends = [*np.flatnonzero(ids == self.line_feed[0]).tolist(), len(ids)]
             if len(ends) == len(part):
                 packed = ids.tobytes()
@@ -225,20 +224,39 @@ def read_grammar(row: dict) -> Grammar:
     return Grammar(symbols.astype(np.int64), row["base"], pairs, lengths)
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """``part, shard, offset, doc_id, ids`` of every document; ``offset`` counts the ids before it in its shard."""
+def _documents(spark: SparkSession, folder: str, fields: str, describe: Callable[[np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:
+    """``part, shard, offset, doc_id`` of every document, and what ``describe`` makes of a shard's ids and documents' bounds."""
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "shard", "offset", "doc_id", "ids"]
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["part", "shard", "offset", "doc_id", *(f.split()[0] for f in fields.split(", "))]
         for batch in batches:
             for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                ends = np.cumsum(row["doc_lengths"])
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(expand(read_grammar(row)), pa.int32()))
-                place = [pa.array([row[k]] * len(ends), pa.int32()) for k in ("part", "shard")]
-                columns = [*place, pa.array(ends - row["doc_lengths"]), pa.array(row["doc_ids"], pa.int64()), lists]
-                yield pa.record_batch(columns, names)
+                bounds = np.cumsum([0, *row["doc_lengths"]])
+                place = [pa.array([row[k]] * (len(bounds) - 1), pa.int32()) for k in ("part", "shard")]
+                known = [*place, pa.array(bounds[:-1]), pa.array(row["doc_ids"], pa.int64())]
+                yield pa.record_batch([*known, *describe(expand(read_grammar(row)), bounds)], names)
+
+    return spark.read.parquet(folder).mapInArrow(read, f"part int, shard int, offset long, doc_id long, {fields}")
+
+
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """``part, shard, offset, doc_id, ids`` of every document; ``offset`` counts the ids before it in its shard."""
+
+    def lists(ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))]
+
+    return _documents(spark, folder, "ids array<int>", lists)
 
-    return spark.read.parquet(folder).mapInArrow(documents, "part int, shard int, offset long, doc_id long, ids array<int>")
+
+def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_tokens``, with ``n_tokens`` and ``ids_crc32`` (over little-endian unsigned 32-bit ids) for the ids."""
+
+    def sums(ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        packed = ids.astype("<u4")
+        found = [zlib.crc32(packed[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        return [pa.array(np.diff(bounds)), pa.array(found, pa.int64())]
+
+    return _documents(spark, folder, "n_tokens long, ids_crc32 long", sums)
 
 
 def shard_starts(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,25 +271,11 @@ def shard_starts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def id_checksums(tokens: DataFrame) -> DataFrame:
-    """``read_tokens`` with ``n_tokens`` and ``ids_crc32`` (over little-endian unsigned 32-bit ids) for the ids."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            ids, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            found = [pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())]
-            yield pa.record_batch([*batch.columns[:4], *found], [*batch.schema.names[:4], "n_tokens", "ids_crc32"])
-
-    return tokens.mapInArrow(check, "part int, shard int, offset long, doc_id long, n_tokens long, ids_crc32 long")
-
-
 def stored_token_checksums(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Writes the ids of ``docs`` to new files, reads them back and gives each document's place and checksum."""
     folder = f"{new_run_folder(docs.sparkSession, 'tokens')}/shards"
     write_tokens(docs, folder, tokenizer)
-    sums = id_checksums(read_tokens(docs.sparkSession, folder))
+    sums = token_checksums(docs.sparkSession, folder)
     return sums.join(shard_starts(docs.sparkSession, folder), ["part", "shard"]).select(
         "doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ratecraft.llm.token_store import Encoder, compress, expand, stored_token_checksums
+from ratecraft.llm.token_store import Encoder, compress, expand, read_tokens, stored_token_checksums, write_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
@@ -55,5 +55,12 @@ def test_files_hold_every_document_in_order(spark, tokenizer):
         at += len(ids)
 
 
+def test_ids_read_back(spark, tokenizer, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    write_tokens(docs, str(tmp_path / "tokens"), PATH)
+    found = {r["doc_id"]: r["ids"] for r in read_tokens(spark, str(tmp_path / "tokens")).collect()}
+    assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(TEXTS)}
+
+
 def test_empty_table(spark):
     assert stored_token_checksums(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
