@@ -10,8 +10,9 @@ partitioning, task order or cluster size, and each row of a stratum has the
 same chance. The exact cut is found without sorting the table:
 
 1. rows are counted per (stratum, hash bucket) -- a tiny aggregate;
-2. whole buckets below the cut are drawn and whole buckets above it are not;
-3. only the one boundary bucket per stratum is ranked row by row.
+2. the bucket where the count reaches the wanted size holds the last row to
+   draw; only the rows of that one bucket per stratum are ranked to find it;
+3. every row is drawn that does not come after its stratum's last one.
 
 Copies of a row are numbered after grouping identical rows (a partial
 aggregate, safe for a row repeated very often); a group with many copies is
@@ -170,6 +171,7 @@ class Draw:
         self.keyed = keyed
         self._counts: dict[int, int] | None = None
         self._cuts: list[tuple[int, int | None, int]] | None = None
+        self._last: DataFrame | None = None
 
     def _stratum_counts(self) -> dict[int, int]:
         if self._counts is None:
@@ -192,12 +194,30 @@ class Draw:
             rows, "stratum int, lo double, hi double, n bigint, n_drawn bigint"
         )
 
-    def _boundaries(self) -> DataFrame:
-        """Per stratum: the bucket where the cut falls and how many of its rows to take."""
-        spark = self.keyed.sparkSession
-        if self._cuts is None:
-            self._find_cuts()
-        return spark.createDataFrame(self._cuts, "_stratum int, _cut_bucket long, _need long")
+    def _last_drawn(self) -> DataFrame:
+        """``_stratum, _last``: the last row that each stratum draws, as its sort key.
+
+        Only the rows of one hash bucket per stratum are ranked to find it.
+        """
+        if self._last is None:
+            if self._cuts is None:
+                self._find_cuts()
+            spark = self.keyed.sparkSession
+            cuts = spark.createDataFrame(self._cuts, "_stratum int, _bucket long, _need long")
+            rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_order"))
+            last = (
+                self.keyed.join(F.broadcast(cuts), ["_stratum", "_bucket"])
+                .select("_stratum", "_need", self._order().alias("_order"))
+                .withColumn("_rank", rank)
+                .where(F.col("_rank") == F.col("_need"))
+                .select("_stratum", F.col("_order").alias("_last"))
+            )
+            self._last = spark.createDataFrame(last.collect(), last.schema)  # one row per stratum
+        return self._last
+
+    def _order(self) -> Column:
+        """What rows are drawn by: the seeded hash, then the row's content."""
+        return F.struct("_key", *self.identity, COPY_COLUMN)
 
     def _find_cuts(self) -> None:
         """One job: counts per (stratum, bucket), running totals within each
@@ -240,25 +260,14 @@ class Draw:
 
     def flagged(self) -> DataFrame:
         """Every input row (copies apart) with ``stratum`` and ``drawn``."""
-        bounds = F.broadcast(self._boundaries())
-        j = self.keyed.join(bounds, "_stratum", "left")
-        cut = F.col("_cut_bucket")
-        outside = j.where(cut.isNull() | (F.col("_bucket") != cut)).withColumn(
-            "_drawn", F.coalesce(F.col("_bucket") < cut, F.lit(False))
-        )
-        order = [F.col("_key")] + [F.col(c).asc_nulls_first() for c in self.identity] + [F.col(COPY_COLUMN)]
-        inside = (
-            j.where(F.col("_bucket") == cut)
-            .withColumn("_rank", F.row_number().over(Window.partitionBy("_stratum").orderBy(*order)))
-            .withColumn("_drawn", F.col("_rank") <= F.col("_need"))
-            .drop("_rank")
-        )
-        both = outside.unionByName(inside)
-        return both.select(
+        rows = self.keyed.join(F.broadcast(self._last_drawn()), "_stratum", "left")
+        # A stratum that draws nothing has no last row.
+        drawn = F.coalesce(self._order() <= F.col("_last"), F.lit(False))
+        return rows.select(
             *self.columns,
             COPY_COLUMN,
             F.col("_stratum").cast("int").alias("stratum"),
-            F.col("_drawn").alias("drawn"),
+            drawn.alias("drawn"),
         )
 
 
@@ -287,8 +296,8 @@ def split_holdout(
         raise ValueError("cold must be 'return' or 'drop'")
     if draw is None:
         draw = Draw(df, p, seed, target, store, name, identity)
-    # Flags come from the written keyed table plus a tiny broadcast of cuts,
-    # so they are cheap to recompute in each branch below.
+    # Flags come from the written keyed table and one comparison a row, so they
+    # are cheap to recompute in each branch below.
     flagged = draw.flagged()
     kept_label, out_label = labels
     undrawn = flagged.where(~F.col("drawn"))

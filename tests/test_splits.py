@@ -110,3 +110,19 @@ def test_a_row_repeated_thousands_of_times_is_numbered_in_chunks(spark):
     assert [r["copy_no"] for r in numbered if r["user_id"] == 1] == [0]
     drawn = Draw(df, 0.5, 3).flagged().where("drawn").count()
     assert drawn == draw_size(len(rows), 0.5)
+
+
+def test_drawn_rows_come_first_in_hash_order(spark):
+    # Made-up ratings, some without a time and some repeated.
+    rows = [(i % 40, i % 7, (i % 9 + 1) / 2, i % 5 or None) for i in range(3000)]
+    draw = Draw(spark.createDataFrame(rows, SCHEMA), 0.1, 1)
+    rows = draw.keyed.select("_stratum", draw._order().alias("at"), *draw.identity, "copy_no").collect()
+    drawn = _bag(draw.flagged().where("drawn"), [*draw.identity, "copy_no"])
+    strata = {}
+    for r in rows:
+        strata.setdefault(r["_stratum"], []).append(r)
+    expected = Counter()
+    for members in strata.values():
+        members.sort(key=lambda r: [(x is not None, x) for x in r["at"]])
+        expected.update(tuple(r)[2:] for r in members[: draw_size(len(members), 0.1)])
+    assert drawn == expected
