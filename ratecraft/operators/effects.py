@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.columns import SECONDS_PER_WEEK
 from ratecraft.plans.store import TableStore
 
 # Term name -> key column of the rating facts.
@@ -57,6 +58,8 @@ class EffectsModel:
     lambdas: list[float]
     terms: list[str]
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    # The first term's raw sum and count per key ``(key, n, s)``, from which all its effects follow.
+    sums: DataFrame | None = None
 
     def key_of(self, term: str) -> str:
         return TERM_KEYS[term]
@@ -125,7 +128,7 @@ def fit(
     stats = raw.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
     n = int(stats["n"] or 0)
     mu = stats["s"] / n if n else None
-    model = EffectsModel(mu=mu, n=n, lambdas=grid, terms=terms)
+    model = EffectsModel(mu=mu, n=n, lambdas=grid, terms=terms, sums=raw)
     mu_col = F.lit(mu if mu is not None else 0.0)
     earlier: list = []
     for i, term in enumerate(terms):
@@ -163,7 +166,7 @@ def fit(
                 # The first term rides along as its raw sum and count (two
                 # numbers per row, not a grid-sized array); each grid
                 # position's effect is computed in place.
-                rows = _attach_sums(rows, raw, key)
+                rows = attach_sums(rows, raw, key)
                 earlier.append(
                     lambda li: (F.col("_s0") - F.col("_n0") * mu_col) / (F.col("_n0") + F.lit(grid[li]))
                 )
@@ -218,7 +221,7 @@ def _pair_effects(pairs: DataFrame, key: str, last_key: str, grid: list[float])
     return first, second
 
 
-def _attach_sums(rows: DataFrame, raw: DataFrame, key: str) -> DataFrame:
+def attach_sums(rows: DataFrame, raw: DataFrame, key: str) -> DataFrame:
     """Adds the first term's raw sum and count to each row (null-safe left join)."""
     right = raw.select(F.col("key").alias("_k0"), F.col("s").alias("_s0"), F.col("n").alias("_n0"))
     joined = rows.join(right, rows[key].eqNullSafe(right["_k0"]), "left")
@@ -234,11 +237,12 @@ def _attach(rows: DataFrame, table: DataFrame, key: str, name: str, broadcast: b
     return joined.drop(f"{name}_key")
 
 
-def with_effects(model: EffectsModel, rows: DataFrame, upto: int | None = None) -> tuple[DataFrame, list[str]]:
-    """Attaches the effect arrays of the first ``upto`` terms to ``rows``."""
-    terms = model.terms[: len(model.terms) if upto is None else upto]
+def with_effects(
+    model: EffectsModel, rows: DataFrame, upto: int | None = None, start: int = 0
+) -> tuple[DataFrame, list[str]]:
+    """Attaches the effect arrays of the terms from ``start`` to ``upto`` to ``rows``."""
     names = []
-    for i, term in enumerate(terms):
+    for i, term in list(enumerate(model.terms[:upto]))[start:]:
         name = f"_p{i}"
         rows = _attach(rows, model.tables[term], TERM_KEYS[term], name, term in BOUNDED_TERMS)
         names.append(name)
@@ -272,3 +276,24 @@ def predict(
     out = attached.withColumn("pred", prediction(model, names, index, unseen))
     cols = (keep or rows.columns) + ["pred"]
     return out.select(*cols)
+
+
+def user_drift(rows: DataFrame, lam: float = 0.0) -> DataFrame:
+    """``user_id, center, drift, n``: how each user's ``residual`` changes, in stars per week.
+
+    ``center`` is the user's mean ``week``; rows without a week don't count.
+    The slope is the covariance of residual and week over the week's variance,
+    which Spark combines before the shuffle, so no user's rows are gathered.
+    """
+    (lam,) = check_lambdas([lam])
+    week = F.col("week") / SECONDS_PER_WEEK
+    residual = F.when(F.col("week").isNotNull(), F.col("residual"))
+    sums = rows.groupBy("user_id").agg(
+        F.avg("week").alias("center"),
+        F.count("week").alias("n"),
+        F.covar_pop(week, residual).alias("covariance"),
+        F.var_pop(week).alias("variance"),
+        (F.min("week") < F.max("week")).alias("moves"),
+    )
+    slope = F.col("n") * F.col("covariance") / (F.col("n") * F.col("variance") + F.lit(lam))
+    return sums.select("user_id", "center", F.when(F.col("moves"), slope).otherwise(0.0).alias("drift"), "n")

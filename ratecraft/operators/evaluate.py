@@ -8,10 +8,10 @@ grow with the grid or the number of models.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.operators.effects import TERM_KEYS, EffectsModel, with_effects
+from ratecraft.operators.effects import TERM_KEYS, EffectsModel, attach_sums, with_effects
 
 # RMSE values are compared after rounding to this many places, so that two
 # runs summing in a different order still pick the same lambda.
@@ -30,11 +30,25 @@ def score_curves(
     ``models`` maps a model number to how many leading terms it uses (0 for the
     mean alone). Returns ``(model_no, lambda, n, n_null, rmse)``; rmse is null
     when any prediction of that model is null, or when there are no rows.
+    Rows with a key that training lacks have a null prediction; with
+    ``unseen='zero'`` the missing effect counts as 0, with ``'skip'`` such rows
+    are not scored.
     """
+    if unseen not in ("null", "zero", "skip"):
+        raise ValueError("unseen must be 'null', 'zero' or 'skip'")
     upto = max(models.values()) if models else 0
     keys = sorted({TERM_KEYS[t] for t in model.terms[:upto]})
     base = rows.select(*keys, F.col(rating).alias("_y"))
-    attached, names = with_effects(model, base, upto)
+    effects = []
+    if upto:
+        # The first term rides along as two numbers, not as an array over the grid.
+        base = attach_sums(base, model.sums, TERM_KEYS[model.terms[0]])
+        effects.append((F.col("_s0") - F.col("_n0") * F.lit(model.mu)) / (F.col("_n0") + F.col("lambda")))
+    attached, names = with_effects(model, base, upto, start=1)
+    effects += [F.element_at(F.col(name), F.col("_li") + 1) for name in names]
+    known = ["_n0", *names][:upto]
+    if unseen == "skip":
+        attached = attached.dropna(subset=known) if known else attached
     # One row per (held-out row, grid position), generated inside the same
     # code-generated stage; a partial aggregate per task then folds them into
     # one row per grid position, so nothing grid-sized is shuffled.
@@ -42,7 +56,7 @@ def score_curves(
     expanded = attached.select("*", F.posexplode(grid).alias("_li", "lambda"))
     aggs = [F.count(F.lit(1)).alias("n")]
     for m, k in models.items():
-        used = names[:k]
+        used = known[:k]
         if used and unseen == "null":
             missing = F.lit(False)
             for name in used:
@@ -50,7 +64,7 @@ def score_curves(
             aggs.append(F.sum(F.when(missing, 1).otherwise(0)).cast("bigint").alias(f"nn{m}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"nn{m}"))
-        err = F.col("_y") - _prediction_at(model, used, F.col("_li"), unseen)
+        err = F.col("_y") - _prediction(model, effects[:k], unseen)
         aggs.append(F.sum(err * err).alias(f"sse{m}"))
     totals = expanded.groupBy("_li", "lambda").agg(*aggs)
     entries = [
@@ -72,10 +86,9 @@ def score_curves(
     )
 
 
-def _prediction_at(model: EffectsModel, names: list[str], index, unseen: str):
+def _prediction(model: EffectsModel, effects: list[Column], unseen: str) -> Column:
     pred = F.lit(model.mu).cast("double")
-    for name in names:
-        e = F.element_at(F.col(name), index + 1)
+    for e in effects:
         pred = pred + (F.coalesce(e, F.lit(0.0)) if unseen == "zero" else e)
     return pred
 

@@ -53,6 +53,7 @@ class Split:
     labelled: DataFrame
     kept_label: str
     held_label: str
+    strata: list[int]
 
     def part(self, label: str) -> DataFrame:
         return self.labelled.where(F.col("split") == label).select(*FACT_COLUMNS)
@@ -77,7 +78,7 @@ def _split(ws: Workspace, source: DataFrame, p, seed, cold, labels, name, made=N
         draw=made,
     )
     written = ws.store.write(labelled, f"{name}_split", partition_by=["split"])
-    split = Split(written, labels[0], labels[1])
+    split = Split(written, labels[0], labels[1], [s for s, _, _ in made.strata])
     # The drawn total is known from the strata; the held-out count reads one
     # partition of the written table.
     n_drawn = made.drawn_total()
@@ -105,6 +106,24 @@ def split_report(split: Split) -> DataFrame:
     )
 
 
+def strata_report(ws: Workspace) -> DataFrame:
+    """Per holdout and rating stratum: rows, and what became of the drawn ones, counted in the written sets."""
+
+    def report(name: str, split: Split) -> DataFrame:
+        strata = ws.spark.createDataFrame([(name, s) for s in split.strata], "holdout string, stratum int")
+        drawn = lambda label: F.count_if(F.col("drawn") & (F.col("split") == label))
+        counts = split.labelled.groupBy("stratum").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if("drawn").alias("n_drawn"),
+            drawn(split.held_label).alias("n_held"),
+            drawn(split.kept_label).alias("n_returned"),
+            drawn("dropped").alias("n_dropped"),
+        )
+        return strata.join(counts, "stratum", "left").select("holdout", "stratum", *counts.columns[1:]).fillna(0)
+
+    return report("validation", validation_split(ws)).unionByName(report("test", train_test_split(ws)))
+
+
 def _split_name(kind: str, p: float, seed: int) -> str:
     return f"{kind}_{_tag(p)}_{seed}"
 
@@ -166,11 +185,14 @@ def grid_model(ws: Workspace) -> EffectsModel:
 
 
 def all_curves(ws: Workspace) -> DataFrame:
-    """Test error of all six models at every grid lambda, scored in one pass, written."""
+    """Test error of the models at every grid lambda, scored in one pass, written.
+
+    Model 3 is model 4 at lambda 0, so it has no curve of its own.
+    """
 
     def build():
         model = grid_model(ws)
-        curves = score_curves(model, train_test_split(ws).held, MODEL_TERMS)
+        curves = score_curves(model, train_test_split(ws).held, {m: k for m, k in MODEL_TERMS.items() if m != 3})
         return ws.store.write(curves, "all_curves")
 
     return ws.memo(("all_curves",), build)
@@ -219,10 +241,8 @@ def leaderboard(ws: Workspace) -> DataFrame:
     def build():
         spark = ws.spark
         curves = all_curves(ws)
-        untuned = curves.where(
-            F.col("model_no").isin(1, 2, 3) & (F.col("lambda") == 0.0)
-        ).select(
-            "model_no",
+        untuned = curves.where(F.col("model_no").isin(1, 2, 4) & (F.col("lambda") == 0.0)).select(
+            F.when(F.col("model_no") == 4, 3).otherwise(F.col("model_no")).cast("int").alias("model_no"),
             F.when(F.col("model_no") == 1, F.lit(None).cast("double")).otherwise(F.lit(0.0)).alias("lambda"),
             "rmse",
         )

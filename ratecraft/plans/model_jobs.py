@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators.effects import fit
+from ratecraft.operators.effects import fit, predict, user_drift
 from ratecraft.operators.evaluate import score_curves
+from ratecraft.operators.facts import movie_release_years
+from ratecraft.operators.joins import measured_broadcast
+from ratecraft.operators.recommend import first_unrated, rank_movies
 from ratecraft.plans import analysis as A
 from ratecraft.plans.facts_sql import effects_sql, with_facts
 from ratecraft.plans.workspace import workspace
@@ -63,6 +66,11 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.labelled.select("user_id", "movie_id", "rating", "ts", "split")
 
 
+def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per holdout and rating stratum: rows, drawn rows, and how many were held out, returned or dropped."""
+    return A.strata_report(workspace(spark, data_dir))
+
+
 # ---------------------------------------------------------------- effects on all facts
 
 
@@ -137,6 +145,73 @@ UNION ALL SELECT 'week', week, b_w, n FROM bw"""
 )
 
 
+def user_time_effect(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataFrame:
+    """How each user's ratings drift over the weeks once the four terms are removed."""
+    ws = workspace(spark, data_dir)
+    scored = predict(A.facts_model(ws, lam), ws.stored_facts(), keep=["user_id", "week", "rating"])
+    return user_drift(scored.withColumn("residual", F.col("rating") - F.col("pred")), lam)
+
+
+USER_TIME_EFFECT_SQL = with_facts(
+    effects_sql(0.0)
+    + """, residuals AS (
+  SELECT f.user_id, f.week, f.rating - mu.mu - b_m - b_u - b_y - b_w AS r
+  FROM facts f JOIN bm USING (movie_id) JOIN bu USING (user_id)
+       JOIN byr ON f.release_year IS NOT DISTINCT FROM byr.release_year
+       JOIN bw ON f.week IS NOT DISTINCT FROM bw.week, mu),
+centers AS (SELECT user_id, avg(week) AS center, count(week) AS n, count(DISTINCT week) AS weeks
+            FROM residuals GROUP BY user_id),
+shifted AS (SELECT user_id, (week - center) / 604800 AS x, r FROM residuals JOIN centers USING (user_id)),
+slopes AS (SELECT user_id, sum(x * r) / nullif(sum(x * x), 0) AS slope FROM shifted GROUP BY user_id)
+SELECT user_id, center, CASE WHEN weeks < 2 THEN 0 ELSE slope END AS drift, n
+FROM centers JOIN slopes USING (user_id)"""
+)
+
+
+def recommend_movies(spark: SparkSession, data_dir: str, lam: float = 5.0, k: int = 10) -> DataFrame:
+    """The ``k`` movies that each user has not rated and that the model expects them to like best.
+
+    The prediction is the mean plus the movie, user and release-year effects.
+    Movies whose scores agree to 9 decimals are offered in order of their ids.
+    """
+    ws = workspace(spark, data_dir)
+    model = A.facts_model(ws, lam)
+    titles = movie_release_years(ws.table("movies"))
+    years = model.effect_table("year").select("release_year", F.col("effect").alias("year_effect"))
+    movies = model.effect_table("movie").join(titles, "movie_id", "left")
+    movies = movies.join(F.broadcast(years), movies["release_year"].eqNullSafe(years["release_year"])).select(
+        "movie_id", "title", (F.col("effect") + F.col("year_effect")).alias("score")
+    )
+    ranked = ws.memo(
+        ("ranked_movies", float(lam)), lambda: ws.store.write(rank_movies(movies), f"ranked_movies_{A._tag(lam)}")
+    )
+    places, _ = measured_broadcast(ranked.select("movie_id", "place"))
+    rated = ws.stored_facts().select("user_id", "movie_id").distinct().join(places, "movie_id")
+    chosen = first_unrated(rated.select("user_id", "place"), ranked.count(), k)
+    users = model.effect_table("user").select("user_id", F.col("effect").alias("user_effect"))
+    offered, _ = measured_broadcast(ranked)
+    return (
+        chosen.join(users, "user_id")
+        .join(offered, "place")
+        .select("user_id", "rank", "movie_id", "title", (F.lit(model.mu) + F.col("user_effect") + F.col("score")).alias("pred"))
+    )
+
+
+# Pairs every user with every movie, so it suits small tables only.
+RECOMMEND_MOVIES_SQL = with_facts(
+    effects_sql(5.0)
+    + """, candidates AS (
+  SELECT bu.user_id, m.movie_id, m.title, mu.mu + m.b_m + bu.b_u + m.b_y AS pred
+  FROM bu, mu, (SELECT DISTINCT movie_id, title, b_m, b_y
+                FROM facts JOIN bm USING (movie_id)
+                     JOIN byr ON facts.release_year IS NOT DISTINCT FROM byr.release_year) m
+  WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.user_id = bu.user_id AND f.movie_id = m.movie_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(pred, 9) DESC, movie_id) AS rank
+           FROM candidates)
+SELECT user_id, rank::INTEGER AS rank, movie_id, title, pred FROM ranked WHERE rank <= 10"""
+)
+
+
 # ---------------------------------------------------------------- models on train and test
 
 

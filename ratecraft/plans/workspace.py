@@ -42,8 +42,16 @@ def _signature(spark: SparkSession, data_dir: str) -> tuple | None:
 class Workspace:
     """Tables of one analysis run over the rating tables in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store: TableStore | None = None,
+        tables: dict[str, DataFrame] | None = None,
+    ):
+        """``tables`` take the place of the data folder's tables of the same names."""
         self.spark = spark
+        self.tables = tables or {}
         self.data_dir = data_dir
         self.store = store or TableStore(spark, label="analysis")
         self._facts: DataFrame | None = None
@@ -52,6 +60,8 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         """An input table of the data folder."""
+        if name in self.tables:
+            return self.tables[name].select(*SCHEMAS[name].names)
         return read_table(self.spark, self.data_dir, name)
 
     def numbered_facts(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.splits import draw_size
 from ratecraft.plans import analysis as A
+from ratecraft.plans import lines_jobs
 from ratecraft.plans.workspace import Workspace, workspace
 
 CORE = ["user_id", "movie_id", "rating", "ts"]
@@ -94,3 +95,28 @@ def test_written_report_agrees_with_the_labels(ws):
     written = A.validation_report(ws).first()
     counted = A.split_report(split).first()
     assert tuple(written) == tuple(counted)
+
+
+def test_strata_report_counts_the_written_sets(ws):
+    report = A.strata_report(ws).collect()
+    facts, held = ws.facts().count(), A.validation_split(ws).held.count()
+    for name, p, n in (("validation", A.VALIDATION_P, facts), ("test", A.TEST_P, facts - held)):
+        rows = [r for r in report if r["holdout"] == name]
+        assert sum(r["n"] for r in rows) == n
+        for r in rows:
+            assert r["n_drawn"] == draw_size(r["n"], p) == r["n_held"] + r["n_returned"] + r["n_dropped"]
+            assert r["n_dropped" if name == "validation" else "n_returned"] == 0
+    assert sum(r["n_held"] for r in report if r["holdout"] == "validation") == held
+    assert sum(r["n_held"] for r in report if r["holdout"] == "test") == A.train_test_split(ws).held.count()
+
+
+def test_delivered_lines_give_the_score_of_the_tables_they_hold(spark, small_dir, tmp_path):
+    lines_jobs.load_rating_lines(spark, small_dir).select(*CORE).write.parquet(f"{tmp_path}/ratings.parquet")
+    lines_jobs.load_movie_lines(spark, small_dir).select("movie_id", "title", "genres").write.parquet(
+        f"{tmp_path}/movies.parquet"
+    )
+    expected = A.ratings_to_final_score(workspace(spark, str(tmp_path))).collect()
+    got = lines_jobs.delivery_to_final_score(spark, small_dir).collect()
+    assert len(got) == 7
+    for a, b in zip(sorted(got), sorted(expected)):
+        assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:], rel=1e-9)
