@@ -14,7 +14,8 @@ Three steps keep that affordable and none of them loses a match:
 - the exact similarity decides.
 
 The radius itself is a choice: a run at similarity 0.8 differs from its item in
-about 10 of 64 bits, in over 15 rarely; copies differ in none.
+about 9 of 64 bits, in over 19 in one case of a thousand and in over 23
+practically never; copies differ in none.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ from ratecraft.llm.words import find_words, runs, text_groups
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 23
 BLOCKS, BLOCK_BITS = 8, 8
 # Items that tasks hold at once; a larger benchmark takes several passes.
-PASS_ITEMS = 20_000
+PASS_ITEMS = 10_000
 PASS_BYTES = 32 << 20
 _RUNS_AT_ONCE = 1 << 15
 
