@@ -227,13 +227,10 @@ def archive_digests(pages: DataFrame) -> DataFrame:
         ),
         "records",
     )
-    stored = found.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("n"), F.col("payload_digest").alias("digest")
-    )
-    return found.join(stored, "refers_to", "left").select(
-        "page_id",
-        F.coalesce("payload_bytes", "n").alias("payload_bytes"),
-        F.coalesce("payload_digest", "digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    stored = found.where("record_type = 'response'")
+    # Only revisits look up their payload; responses, mostly many more, aren't shuffled.
+    payload = stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = found.where("refers_to is not null").drop("payload_bytes", "payload_digest")
+    return stored.unionByName(revisits.join(payload, "refers_to", "left")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
