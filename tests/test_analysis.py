@@ -119,4 +119,5 @@ def test_delivered_lines_give_the_score_of_the_tables_they_hold(spark, small_dir
     got = lines_jobs.delivery_to_final_score(spark, small_dir).collect()
     assert len(got) == 7
     for a, b in zip(sorted(got), sorted(expected)):
-        assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:], rel=1e-9)
+        assert a[:2] == b[:2]
+        assert all(x == y or x == pytest.approx(y, rel=1e-9) for x, y in zip(a[2:], b[2:]))
