@@ -228,7 +228,7 @@ def archive_digests(pages: DataFrame) -> DataFrame:
         "records",
     )
     stored = found.where("record_type = 'response'")
-    # Only revisits look up their payload; responses, mostly many more, aren't shuffled.
+    # Only revisits look up a payload, so responses, which refer to nothing, don't pile up under a null key.
     payload = stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     revisits = found.where("refers_to is not null").drop("payload_bytes", "payload_digest")
     return stored.unionByName(revisits.join(payload, "refers_to", "left")).select(
