@@ -1,7 +1,8 @@
 """Repeated lines across documents, exact and nearly so.
 
-Two lines are duplicates when at most one word must be inserted, deleted or
-replaced to turn one into the other. Comparing all lines is out of the
+Two lines are duplicates when they have the same words or, unless they are
+short, when one word must be inserted, deleted or replaced to turn one into the
+other. Comparing all lines is out of the
 question; instead each line is listed under every form it takes when one word
 is left out, and lines meet where such forms are equal.
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from ratecraft.llm.storage import saved
 from ratecraft.llm.words import powers, find_words, mixed, text_groups
 
-# Shorter lines repeat by chance and are left alone.
+# One word more or less makes a shorter line another line, so those repeat only if all words are equal.
 MIN_WORDS = 5
 
 
@@ -78,19 +79,24 @@ class _Lines:
 
 
 def find_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, line_no, line, halves`` of every line with enough words; ``line`` is a hash of its words."""
+    """``doc_id, line_no, line, halves`` of every line that holds a word; ``line`` is a hash of its words.
+
+    Lines under ``min_words`` words have no ``halves``.
+    """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in text_groups(batch, "text"):
-                lines = _Lines(texts, min_words)
+                lines = _Lines(texts, 1)
                 halves = lines.halves().view(np.int64)
+                long = lines.end - lines.begin >= min_words
+                offsets = np.append(0, np.cumsum(4 * long))
                 yield pa.record_batch(
                     [
                         batch.column(0).take(pa.array(at + lines.text)),
                         pa.array(lines.number),
                         pa.array(lines.hashes().view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(halves) + 1) * 4, pa.int32()), pa.array(halves.ravel())),
+                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(halves[long].ravel())),
                     ],
                     ["doc_id", "line_no", "line", "halves"],
                 )
@@ -180,11 +186,11 @@ def near_lines(docs: DataFrame, distinct: DataFrame, min_words: int = MIN_WORDS)
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` (with ``doc_id`` and ``text``) without repeated lines, and ``removed_lines``, their number.
 
-    A line goes if an equal line, or one a single word edit away, stands
-    earlier: in a document with a smaller id, or before it in the same one.
-    Spacing between words does not count. Lines under ``min_words`` words,
-    and documents with a null id or text, stay as they are; a document may end
-    up empty. Repeated rows of one document are cleaned alike. Other columns
+    A line goes if an equal line stands earlier: in a document with a smaller
+    id, or before it in the same one. Between lines of at least ``min_words``
+    words, one that is a single word edit away counts as equal. Spacing between
+    words does not count. Lines without words, and documents with a null id or
+    text, stay as they are; a document may end up empty. Repeated rows of one document are cleaned alike. Other columns
     are kept; an empty table gives an empty result.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))

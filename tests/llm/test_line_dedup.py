@@ -22,12 +22,10 @@ def plain(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            if len(words) >= 5:
-                if not any(edits(words, s) <= 1 for s in seen):
-                    kept.append(line)
-                seen.append(words)
-            else:
+            near = [s for s in seen if min(len(s), len(words)) >= 5]
+            if not words or not (words in seen or any(edits(words, s) <= 1 for s in near)):
                 kept.append(line)
+            seen.append(words)
         out[i] = None if text is None else "\n".join(kept)
     return out
 
@@ -53,6 +51,12 @@ def test_random_lines(spark):
     assert next(r for r in rows if r["doc_id"] is None)["text"] == docs[0][1]
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\nRead  more\n\nRead less\nHome"), (2, "Home\nHome page\n \n")], "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in drop_repeated_lines(docs).collect()}
+    assert found == {1: ("Read more\n\n\nRead less\nHome", 1), 2: ("Home page\n \n", 1)}
+
+
 def test_one_edit_apart():
     for a, b in [("a b", "a b"), ("a b", "a"), ("a b", "a c"), ("a b c", "a c"), ("a", "b"), ("a b", "b a"), ("a b c", "b c d"), ("a b c", "x b y"), ("", "a"), ("", "a b")]:
         expected = edits(a.split(), b.split()) <= 1
