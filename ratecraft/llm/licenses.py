@@ -1,7 +1,7 @@
 """License scans: phrases that name a license, and text blocks that contain a license template.
 
 A template is contained in a block (a line of text) when the block has at
-least a given share of the template's different words. All such pairs are
+least a given share of the template's different words, and its marks. All such pairs are
 found exactly, by a set-similarity join with three filters. Words are put in
 order of how many blocks of the whole corpus hold them, rarest first:
 
@@ -34,16 +34,29 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-# Usual wordings of license notices, by label.
+# Usual wordings of license notices, by label. Notices of other licenses share most of the words, so each
+# wording has marks, words in a row that must all be there; "|" is between two forms of one mark.
 TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", ["apache", "version 2|license 2"]),
+    ("mit", "Released under the MIT License", ["mit license|under the mit"]),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        ["copy of this software"],
+    ),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", []),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        ["mozilla public license", "v 2|version 2|license 2"],
+    ),
+    (
+        "gpl-3.0",
+        "licensed under the GNU General Public License, version 3",
+        ["gnu general public license", "version 3|license 3"],
+    ),
+    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ["by nc 4|by nc version 4"]),
+    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ["by sa 4|by sa version 4"]),
 ]
 THRESHOLD = 0.8
 
@@ -100,42 +113,53 @@ def block_counts(docs: DataFrame, words: list[str], text_col: str = "text") -> d
     return {w: found.get(i, 0) for i, w in enumerate(words)}
 
 
+def _row_ends(at_word: np.ndarray, ranks: np.ndarray, form: list[int]) -> np.ndarray:
+    """Where in ``ranks`` the last word of ``form`` stands, with the others right before it."""
+    n = max(len(ranks) - len(form) + 1, 0)
+    hit = at_word[len(form) - 1 :][:n] - at_word[:n] == len(form) - 1
+    for i, rank in enumerate(form):
+        hit &= ranks[i : i + n] == rank
+    return np.flatnonzero(hit) + len(form) - 1
+
+
 class _Join:
     """Templates as sets of word ranks (0 is the rarest), indexed by their prefixes."""
 
-    def __init__(self, templates: list[tuple[str, str]], ranked: list[str], threshold: float):
+    def __init__(self, templates: list[tuple[str, str, list[str]]], ranked: list[str], threshold: float):
         rank = {w: i for i, w in enumerate(ranked)}
         self.sets, self.by_prefix = [], defaultdict(list)
-        for label, text in templates:
+        for label, text, marks in templates:
             members = sorted(rank[w] for w in _template_words(text))
             if not members:
                 continue
             need = max(1, math.ceil(threshold * len(members) - 1e-9))
             for at, r in enumerate(members[: len(members) - need + 1]):
                 self.by_prefix[r].append((len(self.sets), at))
-            self.sets.append((label, frozenset(members), need))
+            forms = [[[rank[w] for w in form.split()] for form in mark.split("|")] for mark in marks]
+            self.sets.append((label, frozenset(members), need, forms))
         self.in_prefix = np.zeros(len(ranked), bool)
         self.in_prefix[np.array(list(self.by_prefix), np.int64)] = True
 
-    def matches(self, block: list[int]) -> Iterator[tuple[str, float]]:
-        """Label and containment of every template that a block (sorted ranks) contains."""
+    def matches(self, at_word: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[str, float]]:
+        """Label and containment of every template that a block contains, given its ranked words and their places."""
+        block = np.unique(ranks).tolist()
         seen, members = set(), set(block)
         for j, r in enumerate(block):
             for t, at in self.by_prefix.get(r, ()):
                 if t in seen:
                     continue
                 seen.add(t)
-                label, words, need = self.sets[t]
+                label, words, need, marks = self.sets[t]
                 if len(block) < need or min(len(words) - at, len(block) - j) < need:
                     continue
                 shared = len(words & members)
-                if shared >= need:
+                if shared >= need and all(any(len(_row_ends(at_word, ranks, f)) for f in forms) for forms in marks):
                     yield label, shared / len(words)
 
 
 def scan_licenses(
     docs: DataFrame,
-    templates: list[tuple[str, str]] = TEMPLATES,
+    templates: list[tuple[str, str, list[str]]] = TEMPLATES,
     threshold: float = THRESHOLD,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -151,7 +175,7 @@ def scan_licenses(
     result.
     """
     phrases = [([word_hash(w) for w in phrase.split()], label) for phrase, label in PHRASES.items()]
-    vocabulary_words = sorted({w for _, text in templates for w in _template_words(text)})
+    vocabulary_words = sorted({w for _, text, marks in templates for w in _template_words(" ".join([text, *marks]))})
     counts = block_counts(docs, vocabulary_words, text_col) if vocabulary_words else {}
     ranked = sorted(vocabulary_words, key=lambda w: (counts[w], w))
     names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
@@ -176,7 +200,7 @@ def scan_licenses(
                 lo, hi = np.searchsorted(block, wanted), np.searchsorted(block, wanted, "right")
                 for a, b in zip(lo.tolist(), hi.tolist()):
                     text = int(words.text[known[a]])
-                    for label, share in join.matches(np.unique(number[known[a:b]]).tolist()):
+                    for label, share in join.matches(known[a:b], number[known[a:b]]):
                         labels[text].add(label)
                         score[text] = max(score[text], share)
                 n_words = np.diff(words.first)
