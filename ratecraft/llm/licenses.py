@@ -1,12 +1,15 @@
 """License scans: phrases that name a license, and text blocks that contain a license template.
 
-A template is contained in a block (a line of text) when the block has at
-least a given share of the template's different words, and its marks. All such pairs are
-found exactly, by a set-similarity join with three filters. Words are put in
-order of how many blocks of the whole corpus hold them, rarest first:
+A template is contained in a text when a window, a run of words a few times as
+long as the template, has at least a given share of the template's different
+words, and its marks. Where lines break does not matter, and long texts do not
+match by chance. All such pairs are found exactly, by a set-similarity join
+with three filters. Words are put in order of how many lines of the whole
+corpus hold them, rarest first:
 
-- prefix: a block that misses all of a template's rarest words, one more than
-  it may lack, cannot reach the threshold;
+- prefix: a window that misses all of a template's rarest words, one more than
+  it may lack, cannot reach the threshold, so only the blocks of text around
+  such words are looked at;
 - length: nor can a block with too few template words;
 - position: nor one where too few words follow the first that both share.
 
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.words import find_words, text_groups, word_hash
+from ratecraft.llm.words import Words, find_words, text_groups, word_hash
 
 # Everything in ASCII but digits and lower-case letters, as texts are lower-cased first.
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -59,6 +62,8 @@ TEMPLATES = [
     ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ["by sa 4|by sa version 4"]),
 ]
 THRESHOLD = 0.8
+# Words of a window for each different word of the template.
+WINDOW = 3
 
 
 def _template_words(text: str) -> list[str]:
@@ -87,24 +92,24 @@ class _Vocabulary:
 
 
 def _read(texts: list[bytes | None], vocabulary: _Vocabulary):
-    """Words, their numbers, and the block (line) of each numbered word."""
+    """Words, their numbers, and the line of each numbered word."""
     buffer, words = find_words([t and t.lower() for t in texts], SEPARATORS)
     number = vocabulary.numbers(words.hash)
     known = np.flatnonzero(number >= 0)
-    block = np.searchsorted(np.flatnonzero(np.frombuffer(buffer, np.uint8) == 10), words.start[known])
-    return words, number, known, block
+    line = np.searchsorted(np.flatnonzero(np.frombuffer(buffer, np.uint8) == 10), words.start[known])
+    return words, number, known, line
 
 
 def block_counts(docs: DataFrame, words: list[str], text_col: str = "text") -> dict[str, int]:
-    """In how many blocks of all documents each of a few ``words`` occurs."""
+    """In how many lines of all documents each of a few ``words`` occurs."""
     vocabulary = _Vocabulary(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words), np.int64)
         for batch in batches:
             for _, texts in text_groups(batch, "text"):
-                _, number, known, block = _read(texts, vocabulary)
-                pairs = np.unique(block * len(words) + number[known])
+                _, number, known, line = _read(texts, vocabulary)
+                pairs = np.unique(line * len(words) + number[known])
                 total += np.bincount(pairs % len(words), minlength=len(words))
         yield pa.record_batch([pa.array(range(len(words)), pa.int64()), pa.array(total)], ["word", "n"])
 
@@ -122,6 +127,25 @@ def _row_ends(at_word: np.ndarray, ranks: np.ndarray, form: list[int]) -> np.nda
     return np.flatnonzero(hit) + len(form) - 1
 
 
+def _most_shared(
+    at_word: np.ndarray, ranks: np.ndarray, words: frozenset[int], marks: list[list[list[int]]], length: int
+) -> int:
+    """The most different ``words`` in a window of ``length`` words that has all ``marks``."""
+
+    def within(ends: np.ndarray, size: int) -> np.ndarray:
+        """For the window up to each place, whether it holds one of the rows of ``size`` words with these ends."""
+        begin = np.full(len(ranks), -length)
+        begin[ends] = at_word[ends] - size + 1
+        return np.maximum.accumulate(begin) > at_word - length
+
+    shared = np.zeros(len(ranks), np.int64)
+    for word in words:
+        shared += within(np.flatnonzero(ranks == word), 1)
+    for forms in marks:
+        shared *= np.any([within(_row_ends(at_word, ranks, form), len(form)) for form in forms], axis=0)
+    return int(shared.max(initial=0))
+
+
 class _Join:
     """Templates as sets of word ranks (0 is the rarest), indexed by their prefixes."""
 
@@ -137,11 +161,23 @@ class _Join:
                 self.by_prefix[r].append((len(self.sets), at))
             forms = [[[rank[w] for w in form.split()] for form in mark.split("|")] for mark in marks]
             self.sets.append((label, frozenset(members), need, forms))
+        self.reach = WINDOW * max((len(words) for _, words, _, _ in self.sets), default=0)
         self.in_prefix = np.zeros(len(ranked), bool)
         self.in_prefix[np.array(list(self.by_prefix), np.int64)] = True
 
+    def blocks(self, words: Words, number: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text and range in ``known`` of each block around prefix words; every window with one lies in a block."""
+        hits = known[self.in_prefix[number[known]]]
+        text = words.text[hits]
+        begin = np.maximum(hits - self.reach + 1, words.first[text])
+        end = np.minimum(hits + self.reach, words.first[text + 1])
+        opens = np.flatnonzero(begin >= np.append(0, end[:-1])) if len(hits) else hits
+        closes = np.append(opens[1:], len(hits))[: len(opens)] - 1
+        lo, hi = np.searchsorted(known, begin[opens]), np.searchsorted(known, end[closes])
+        yield from zip(text[opens].tolist(), lo.tolist(), hi.tolist())
+
     def matches(self, at_word: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[str, float]]:
-        """Label and containment of every template that a block contains, given its ranked words and their places."""
+        """Label and containment of every template in a block, given its ranked words and their places."""
         block = np.unique(ranks).tolist()
         seen, members = set(), set(block)
         for j, r in enumerate(block):
@@ -152,8 +188,10 @@ class _Join:
                 label, words, need, marks = self.sets[t]
                 if len(block) < need or min(len(words) - at, len(block) - j) < need:
                     continue
-                shared = len(words & members)
-                if shared >= need and all(any(len(_row_ends(at_word, ranks, f)) for f in forms) for forms in marks):
+                if len(words & members) < need:
+                    continue
+                shared = _most_shared(at_word, ranks, words, marks, WINDOW * len(words))
+                if shared >= need:
                     yield label, shared / len(words)
 
 
@@ -185,7 +223,7 @@ def scan_licenses(
         join = _Join(templates, ranked, threshold)
         for batch in batches:
             for at, texts in text_groups(batch, "text"):
-                words, number, known, block = _read(texts, vocabulary)
+                words, number, known, _ = _read(texts, vocabulary)
                 places, base, labels, score = defaultdict(list), defaultdict(set), defaultdict(set), defaultdict(float)
                 for hashes, label in phrases:
                     n = max(len(words.hash) - len(hashes) + 1, 0)
@@ -196,10 +234,7 @@ def scan_licenses(
                         text = int(words.text[w])
                         places[text].append(w - int(words.first[text]))
                         base[text].add(label)
-                wanted = np.unique(block[join.in_prefix[number[known]]])
-                lo, hi = np.searchsorted(block, wanted), np.searchsorted(block, wanted, "right")
-                for a, b in zip(lo.tolist(), hi.tolist()):
-                    text = int(words.text[known[a]])
+                for text, a, b in join.blocks(words, number, known):
                     for label, share in join.matches(known[a:b], number[known[a:b]]):
                         labels[text].add(label)
                         score[text] = max(score[text], share)
