@@ -3,10 +3,11 @@
 Documents are put in the order of their ids, encoded, and cut into shards.
 Each shard is compressed by Re-Pair: the most frequent pairs of neighbouring
 ids become new symbols, then the most frequent pairs of what results, and so
-on. A shard keeps its rules and how many ids each new symbol stands for, so a
+on until no pair saves space. A shard keeps its rules and how many ids each new symbol stands for, so a
 reader finds a document's place by adding lengths and expands only that part.
 
-The files are Parquet, one row per shard, with packed little-endian arrays.
+The files are Parquet, one row per shard, with symbols in as few bits as the
+shard needs.
 """
 
 from __future__ import annotations
@@ -24,13 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratecraft.llm.words import span_hashes, text_groups
+from ratecraft.llm.words import mixed, span_hashes, text_groups
 from ratecraft.session import new_run_folder
 
 END_ID = 2
-# Rounds of pair replacement, and how often a pair must occur in its shard to be replaced.
-ROUNDS = 4
-MIN_COUNT = 64
+# A rule costs two symbols of about 17 bits and a length of 32, which four replaced pairs save.
+MIN_COUNT = 4
 # Bytes of the texts in one shard.
 SHARD_BYTES = 2 << 20
 # Texts remembered with their ids by one Python worker.
@@ -124,37 +124,38 @@ class Grammar(NamedTuple):
     lengths: np.ndarray  # ids that each rule stands for
 
 
-def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS, min_count: int = MIN_COUNT) -> Grammar:
-    """Re-Pair in ``rounds``: each replaces all pairs that occur at least ``min_count`` times.
+def compress(ids: np.ndarray, base: int, min_count: int = MIN_COUNT) -> Grammar:
+    """Re-Pair, until no pair can be replaced at least ``min_count`` times.
 
-    As long as symbols fit into 16 bits, only so many rules are made that they
-    still do. Where pairs overlap, the left one is replaced.
+    A round replaces many pairs at once. Where pairs overlap, the more frequent
+    one is replaced, so copies of a passage turn into the same symbols.
     """
     s = ids.astype(np.int64)
     pairs, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    most = (1 << 16) - base if base < 1 << 16 else 1 << 20
-    for _ in range(rounds):
-        if len(s) < 2:
-            break
-        key = (s[:-1] << 32) | s[1:]
+    while len(s) >= min_count:
         # A pair is at most as frequent as its bucket, so few need exact counts.
         bucket = (s[:-1] * 40503 + s[1:]) & 0xFFFFF
-        maybe = np.flatnonzero((np.bincount(bucket, minlength=1 << 20) >= min_count)[bucket])
-        found, count = np.unique(key[maybe], return_counts=True)
-        order = np.argsort(-count, kind="stable")[: most - len(pairs)]
-        chosen = np.sort(found[order[count[order] >= min_count]])
-        if not len(chosen):
+        open_ = (np.bincount(bucket, minlength=1 << 20) >= min_count)[bucket]
+        # In a run of one symbol every other pair counts.
+        equal = np.flatnonzero(s[:-1] == s[1:])
+        begins = np.flatnonzero(np.diff(equal, prepend=-2) > 1)
+        within = np.arange(len(equal)) - np.repeat(begins, np.diff(np.append(begins, len(equal))))
+        open_[equal[within % 2 == 1]] = False
+        maybe = np.flatnonzero(open_)
+        found, which, count = np.unique((s[maybe] << 32) | s[maybe + 1], return_inverse=True, return_counts=True)
+        # Among equally frequent pairs a hash decides, so that many places are settled in one round.
+        order = (count << 32) | (mixed(found.astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+        rank = np.zeros(len(s) + 1, np.int64)
+        rank[maybe + 1] = np.where(count >= min_count, order, 0)[which]
+        first = ((rank[1:-1] > rank[:-2]) & (rank[1:-1] >= rank[2:]))[maybe]
+        at, rule = maybe[first], which[first]
+        used = np.bincount(rule, minlength=len(found)) >= min_count
+        if not used.any():
             break
-        slot = np.minimum(np.searchsorted(chosen, key[maybe]), len(chosen) - 1)
-        hit = chosen[slot] == key[maybe]
-        at, rule = maybe[hit], slot[hit]
-        # In a run of overlapping pairs every other one is taken.
-        begins = np.flatnonzero(np.diff(at, prepend=-2) > 1)
-        within = np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))
-        at, rule = at[within % 2 == 0], rule[within % 2 == 0]
-        s[at] = base + len(pairs) + rule
+        at, rule = at[used[rule]], rule[used[rule]]
+        s[at] = base + len(pairs) + (np.cumsum(used) - 1)[rule]
         s = np.delete(s, at + 1)
-        new = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
+        new = np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1)
         lengths = np.append(lengths, _lengths(new, base, lengths).sum(axis=1))
         pairs = np.concatenate([pairs, new])
     return Grammar(s, base, pairs, lengths)
@@ -167,17 +168,37 @@ def _lengths(symbols: np.ndarray, base: int, lengths: np.ndarray) -> np.ndarray:
 def expand(g: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids ``[start, stop)`` of a compressed sequence; only the symbols that cover them are expanded."""
     ends = np.cumsum(_lengths(g.symbols, g.base, g.lengths))
-    stop = min(int(ends[-1]) if len(ends) else 0, 1 << 62 if stop is None else stop)
+    start, stop = max(start, 0), min(int(ends[-1]) if len(ends) else 0, 1 << 62 if stop is None else stop)
     if start >= stop:
         return np.zeros(0, np.int64)
     a, b = int(np.searchsorted(ends, start, "right")), int(np.searchsorted(ends, stop)) + 1
     skipped = int(ends[a - 1]) if a else 0
     s = g.symbols[a:b].astype(np.int64)
-    while len(at := np.flatnonzero(s >= g.base)):
-        rule = g.pairs[s[at] - g.base]
-        s[at] = rule[:, 0]
-        s = np.insert(s, at + 1, rule[:, 1])
-    return s[start - skipped : stop - skipped]
+    at = np.append(skipped, ends[a : b - 1]) - skipped
+    out = np.zeros(int(ends[b - 1]) - skipped, np.int64)
+    while len(s):
+        plain = s < g.base
+        out[at[plain]] = s[plain]
+        rule, at = g.pairs[s[~plain] - g.base], at[~plain]
+        s = np.concatenate([rule[:, 0], rule[:, 1]])
+        at = np.concatenate([at, at + _lengths(rule[:, 0], g.base, g.lengths)])
+    return out[start - skipped : stop - skipped]
+
+
+def pack(values: np.ndarray, bits: int) -> bytes:
+    """Numbers in ``bits`` bits each, lowest bit first."""
+    planes = [((values >> i) & 1).astype(np.uint8) for i in range(bits)]
+    return np.packbits(np.stack(planes, axis=1), bitorder="little").tobytes()
+
+
+def unpack(packed: bytes, bits: int) -> np.ndarray:
+    """The numbers in ``packed``, of at least eight bits each, so that the last byte's rest is no number."""
+    n = len(packed) * 8 // bits
+    planes = np.unpackbits(np.frombuffer(packed, np.uint8), count=n * bits, bitorder="little").reshape(n, bits)
+    out = np.zeros(n, np.int64)
+    for i in range(bits):
+        out |= planes[:, i].astype(np.int64) << i
+    return out
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -196,12 +217,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
                 ids, n = np.insert(ids, np.cumsum(n), END_ID), n + 1
                 base = max(encode.vocabulary, END_ID + 1)
                 g = compress(ids, base)
-                kind = "<u2" if base < 1 << 16 else "<u4"
-                row = [part, number, len(ids), base, kind]
-                packed = [g.symbols.astype(kind), g.pairs.astype(kind), g.lengths.astype("<u4")]
+                bits = max(8, (base + len(g.pairs)).bit_length())
+                row = [part, number, len(ids), base, bits]
+                packed = [pack(g.symbols, bits), pack(g.pairs.ravel(), bits), g.lengths.astype("<u4").tobytes()]
                 listed = [batch.column(0).slice(at, len(texts)).to_pylist(), n.tolist()]
-                kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary()]
-                columns = [pa.array([x], t) for x, t in zip([*row, *(x.tobytes() for x in packed)], kinds)]
+                kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+                columns = [pa.array([x], t) for x, t in zip([*row, *packed], kinds)]
                 columns += [pa.array([x], pa.list_(pa.int64())) for x in listed]
                 yield pa.record_batch(columns, [f.split()[0] for f in _FIELDS])
                 number += 1
@@ -211,17 +232,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
 
 
 _FIELDS = [
-    "part int", "shard int", "n_ids long", "base int", "packing string", "symbols binary", "rules binary",
+    "part int", "shard int", "n_ids long", "base int", "bits int", "symbols binary", "rules binary",
     "rule_lengths binary", "doc_ids array<long>", "doc_lengths array<long>",
 ]
 
 
 def read_grammar(row: dict) -> Grammar:
     """The compressed sequence in one row of the files."""
-    kind = row["packing"]
-    pairs = np.frombuffer(row["rules"], kind).astype(np.int64).reshape(-1, 2)
-    symbols, lengths = np.frombuffer(row["symbols"], kind), np.frombuffer(row["rule_lengths"], "<u4").astype(np.int64)
-    return Grammar(symbols.astype(np.int64), row["base"], pairs, lengths)
+    pairs = unpack(row["rules"], row["bits"]).reshape(-1, 2)
+    lengths = np.frombuffer(row["rule_lengths"], "<u4").astype(np.int64)
+    return Grammar(unpack(row["symbols"], row["bits"]), row["base"], pairs, lengths)
 
 
 def _documents(spark: SparkSession, folder: str, fields: str, describe: Callable[[np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ratecraft.llm.token_store import Encoder, compress, expand, read_tokens, stored_token_checksums, write_tokens
+from ratecraft.llm.token_store import Encoder, compress, expand, pack, read_tokens, stored_token_checksums, unpack, write_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
@@ -44,6 +44,25 @@ def test_grammar_round_trip(ids):
         assert expand(g, a, b).tolist() == ids[max(a, 0) : b].tolist()
 
 
+def test_long_passages_shared_by_few_become_single_symbols():
+    rng = np.random.default_rng(2)
+    passage = rng.integers(0, 50_000, 3000)
+    ids = np.concatenate([x for _ in range(6) for x in (passage, rng.integers(0, 50_000, 50))])
+    g = compress(ids, base=50_257)
+    assert expand(g).tolist() == ids.tolist()
+    assert len(g.symbols) < 6 * 60 and g.lengths.max() > 1000
+
+
+def test_rules_may_pass_16_bits():
+    rng = np.random.default_rng(3)
+    ids = np.tile(rng.integers(0, 50_000, 40_000), 5)
+    g = compress(ids, base=50_257)
+    assert g.base + len(g.pairs) > 1 << 16 and expand(g).tolist() == ids.tolist()
+    for bits in (8, 16, 17, 23):
+        values = rng.integers(0, 1 << bits, 1001)
+        assert unpack(pack(values, bits), bits).tolist() == values.tolist()
+
+
 def test_files_hold_every_document_in_order(spark, tokenizer):
     rows = [(i, t, 1) for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows[::-1], "doc_id long, text string, start int").repartition(5)
