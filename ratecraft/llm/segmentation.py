@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -359,17 +360,18 @@ def sample_texts(
 def sample_segmentations(
     docs: DataFrame, model: str, samples: int = SAMPLES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, sample, piece_ids, log_probability, log_inclusion`` for ``samples`` segmentations of every text.
+    """``doc_id, sample, piece_ids, log_probability, log_inclusion, decoded_crc32`` for ``samples`` segmentations of every text.
 
     ``model`` is the path of a SentencePiece file on the workers. Samples of a
     text are distinct, in the order drawn; a text with fewer segmentations
     gives fewer rows. Dividing a sample's probability by its inclusion
-    probability weights it for unbiased averages. Null and empty texts have one
+    probability weights it for unbiased averages. ``decoded_crc32`` is the
+    checksum of what the pieces decode to, to compare with the text's. Null and empty texts have one
     segmentation, without pieces. The draw depends on ``doc_id`` alone (null
     counts as 0), so repeated rows repeat it. An empty table gives an empty
     result.
     """
-    names = ["doc_id", "sample", "piece_ids", "log_probability", "log_inclusion"]
+    names = ["doc_id", "sample", "piece_ids", "log_probability", "log_inclusion", "decoded_crc32"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model)
@@ -381,12 +383,13 @@ def sample_segmentations(
                 text, number, way, chance, included = zip(*found)
                 offsets = pa.array(np.cumsum([0, *map(len, way)]), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(way), pa.int32()))
-                columns = [ids.take(pa.array([at + t for t in text])), pa.array(number, pa.int32()), lists, pa.array(chance), pa.array(included)]
+                sums = pa.array([crc32(vocabulary.decode(w.tolist())) for w in way], pa.int64())
+                columns = [ids.take(pa.array([at + t for t in text])), pa.array(number, pa.int32()), lists, pa.array(chance), pa.array(included), sums]
                 yield pa.record_batch(columns, names)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(
-        compute, "doc_id long, sample int, piece_ids array<int>, log_probability double, log_inclusion double"
+        compute, "doc_id long, sample int, piece_ids array<int>, log_probability double, log_inclusion double, decoded_crc32 long"
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from math import exp, log
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -68,6 +69,7 @@ def test_decoding_gives_the_text_back(spark):
     assert {r["doc_id"] for r in rows} == set(range(len(TEXTS)))
     for r in rows:
         assert r["text"] == (TEXTS[r["doc_id"]] or "")
+        assert r["decoded_crc32"] == crc32(r["text"].encode())
     assert sum(r["doc_id"] == 2 for r in rows) == 1
 
 
