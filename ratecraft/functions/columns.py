@@ -15,6 +15,8 @@ FIRST_SUNDAY = 259200
 # Half a week minus the distance from the epoch to that Sunday: shifts a time so
 # that flooring to a week start rounds to the nearest Sunday, ties going later.
 NEAREST_SHIFT = SECONDS_PER_WEEK // 2 - FIRST_SUNDAY
+# 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC in epoch seconds.
+TIMESTAMP_RANGE = (-62135596800, 253402300799)
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -44,16 +46,23 @@ def nearest_week(ts: Column | str) -> Column:
     """The Sunday 00:00:00 UTC nearest to an epoch-seconds time, in epoch seconds.
 
     Exactly Wednesday 12:00:00 goes to the later Sunday. Integer arithmetic
-    only, so neither the session time zone nor double rounding matters.
+    only, so neither the session time zone nor double rounding matters. Within
+    half a week of the 64-bit limits the nearest Sunday may not fit; the
+    Sunday on the other side stands in for it.
     """
-    shifted = _col(ts) + F.lit(NEAREST_SHIFT)
-    start = shifted - F.pmod(shifted, F.lit(SECONDS_PER_WEEK)) + F.lit(FIRST_SUNDAY)
-    return start.cast("bigint")
+    week, ts = F.lit(SECONDS_PER_WEEK), _col(ts).cast("bigint")
+    since = F.pmod(F.pmod(ts, week) + F.lit(NEAREST_SHIFT), week)
+    to_sunday = F.lit(SECONDS_PER_WEEK // 2) - since
+    other_side = F.when(to_sunday > 0, to_sunday - week).otherwise(to_sunday + week)
+    return F.coalesce(F.try_add(ts, to_sunday), ts + other_side)
 
 
 def epoch_to_timestamp(ts: Column | str) -> Column:
-    """Epoch seconds as a timestamp (an instant, shown in the session time zone)."""
-    return F.timestamp_seconds(_col(ts))
+    """Epoch seconds as a timestamp (an instant, shown in the session time zone).
+
+    Null outside the years 1 to 9999, the range of Spark's timestamps.
+    """
+    return F.when(_col(ts).between(*TIMESTAMP_RANGE), F.timestamp_seconds(_col(ts)))
 
 
 def strip_line(line: Column | str) -> Column:

@@ -3,16 +3,16 @@
 Two smoothers, as a plotting library would pick by the number of points:
 
 * ``loess`` -- local quadratic regression with tricube weights over the
-  ``floor(span * n)`` nearest points (Cleveland 1979). The 80 evaluation points
-  are a broadcast grid joined to the points; each grid point's weighted moment
-  sums are one grouped aggregate.
+  ``floor(span * n)`` nearest points (Cleveland 1979). The fits at the 80 grid
+  points and at the points themselves are spread over tasks. The residual
+  variance is the residuals' sum of squares over its expectation in units of
+  the variance, ``trace((I - L)(I - L)')`` with ``L`` the fit as a matrix.
 * ``spline`` -- a penalised cubic regression spline (Eilers and Marx 1996):
   ten cubic B-spline columns with a second-difference penalty whose weight is
   chosen by generalised cross-validation. Spark sums X'X, X'y and y'y in one
   aggregate over all points.
 
-Only moment sums (a few numbers per grid point or one 10 x 10 matrix) reach
-the driver, where the small linear systems are solved.
+For the spline only one 10 x 10 matrix of sums reaches the driver.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRID_POINTS = 80
@@ -28,9 +29,6 @@ SPAN = 0.75
 Z95 = 1.96
 SPLINE_BASIS = 10
 DEGREE = 2
-# Equivalent number of parameters of a local quadratic fit over a fraction
-# ``span`` of the points, used in the residual variance.
-LOESS_PARAMETERS = (DEGREE + 1) / SPAN
 # Penalty weights searched by generalised cross-validation (log scale).
 GCV_GRID = [10.0**e for e in np.linspace(-6, 6, 49)]
 
@@ -49,84 +47,55 @@ def _band(fit: np.ndarray, se: np.ndarray, xs: np.ndarray) -> list[tuple]:
 
 
 def loess(points: DataFrame, x: str, y: str, span: float = SPAN, grid_points: int = GRID_POINTS) -> DataFrame:
-    """Local quadratic fit with tricube weights at ``grid_points`` evenly spaced x values."""
+    """Local quadratic fit with tricube weights at ``grid_points`` evenly spaced x values.
+
+    Every task gets all points, so they should be few, as weekly means are:
+    this smoother is meant for fewer than 1,000.
+    """
     spark = points.sparkSession
-    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
-    )
-    stats = pts.agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi")).first()
-    n = int(stats["n"])
+    known = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna()
+    pts = known.orderBy("x", "y").toPandas()
+    n = len(pts)
     if n == 0:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    q = max(int(math.floor(span * n)), 1)
-    scale = (hi - lo) or 1.0
-    step = (hi - lo) / (grid_points - 1) if grid_points > 1 else 0.0
-    # Each point is copied once per evaluation point (a fixed 80): linear in n.
-    pairs = (
-        pts.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("_e"))
-        .withColumn("_xe", F.lit(lo) + F.col("_e").cast("double") * F.lit(step))
-        .withColumn("_d", F.abs(F.col("_x") - F.col("_xe")) / F.lit(scale))
-    )
-    rank = F.row_number().over(Window.partitionBy("_e").orderBy("_d", "_x"))
-    radius = (
-        pairs.withColumn("_r", rank)
-        .where(F.col("_r") == q)
-        .select("_e", F.col("_d").alias("_radius"))
-    )
-    u = (F.col("_x") - F.col("_xe")) / F.lit(scale)
-    ratio = F.col("_d") / F.col("_radius")
-    w = F.when(F.col("_radius") > 0, F.pow(1 - F.pow(ratio, 3), 3)).otherwise(
-        F.when(F.col("_d") == 0, 1.0).otherwise(0.0)
-    )
-    weighted = (
-        pairs.join(F.broadcast(radius), "_e")
-        .where((F.col("_d") < F.col("_radius")) | ((F.col("_radius") == 0) & (F.col("_d") == 0)))
-        .withColumn("_w", w)
-        .withColumn("_u", u)
-    )
-    sums = []
-    for k in range(5):
-        sums.append(F.sum(F.col("_w") * F.pow(F.col("_u"), k)).alias(f"s{k}"))
-        sums.append(F.sum(F.col("_w") * F.col("_w") * F.pow(F.col("_u"), k)).alias(f"v{k}"))
-    for k in range(3):
-        sums.append(F.sum(F.col("_w") * F.pow(F.col("_u"), k) * F.col("_y")).alias(f"t{k}"))
-    moments = weighted.groupBy("_e", "_xe").agg(*sums).orderBy("_e").collect()
-
-    fits, infl, xs = [], [], []
-    for r in moments:
-        m = np.array([[r[f"s{i + j}"] for j in range(3)] for i in range(3)], dtype=float)
-        v = np.array([[r[f"v{i + j}"] for j in range(3)] for i in range(3)], dtype=float)
-        t = np.array([r[f"t{k}"] for k in range(3)], dtype=float)
-        try:
-            inv = np.linalg.pinv(m)
-            beta = inv @ t
-            fits.append(beta[0])
-            infl.append((inv @ v @ inv)[0, 0])
-        except np.linalg.LinAlgError:
-            fits.append(float("nan"))
-            infl.append(float("nan"))
-        xs.append(r["_xe"])
-    fit = np.array(fits)
-    # Residual variance: residuals of the points against the curve between
-    # neighbouring grid points (a broadcast lookup of the 80 grid fits).
-    fitted = spark.createDataFrame(
-        [(i, float(fit[i]), float(fit[min(i + 1, len(fit) - 1)])) for i in range(len(fit))],
-        "_cell int, _f0 double, _f1 double",
-    )
-    cell = F.least(F.floor((F.col("_x") - F.lit(lo)) / F.lit(step or 1.0)), F.lit(grid_points - 1)).cast("int")
-    frac = (F.col("_x") - (F.lit(lo) + F.col("_cell") * F.lit(step))) / F.lit(step or 1.0)
-    resid = (
-        pts.withColumn("_cell", cell)
-        .join(F.broadcast(fitted), "_cell")
-        .select((F.col("_y") - (F.col("_f0") + frac * (F.col("_f1") - F.col("_f0")))).alias("_res"))
-        .agg(F.sum(F.col("_res") * F.col("_res")).alias("rss"))
-        .first()["rss"]
-    )
-    dof = n - LOESS_PARAMETERS
-    sigma = math.sqrt(resid / dof) if dof > 0 and resid is not None else float("nan")
-    se = sigma * np.sqrt(np.maximum(np.array(infl), 0.0))
-    return spark.createDataFrame(_band(fit, se, np.array(xs)), OUTPUT_SCHEMA)
+    xs, ys = pts["x"].to_numpy(), pts["y"].to_numpy()
+    nearest = max(math.floor(span * n), 1)
+    places = spark.range(grid_points + n).select("id", (F.col("id") - grid_points).alias("point"))
+    grid = np.linspace(xs[0], xs[-1], grid_points)
+
+    def fits(batches):
+        for batch in batches:
+            rows = []
+            for point in batch["point"]:
+                at = xs[point] if point >= 0 else grid[point + grid_points]
+                weights = local_weights(xs, at, nearest)
+                value, spread = weights @ ys, weights @ weights
+                own = weights[point] if point >= 0 else None
+                rest = None if own is None else 1 - 2 * own + spread
+                rows.append((point >= 0, at, value, spread, None if own is None else (ys[point] - value) ** 2, rest))
+            yield pd.DataFrame(rows, columns=["is_point", "x", "fit", "spread", "squared", "freedom"])
+
+    schema = "is_point boolean, x double, fit double, spread double, squared double, freedom double"
+    fitted = places.mapInPandas(fits, schema).toPandas()
+    own, curve = fitted[fitted["is_point"]], fitted[~fitted["is_point"]].sort_values("x")
+    freedom = own["freedom"].sum()
+    sigma = math.sqrt(own["squared"].sum() / freedom) if freedom > 1e-9 * n else float("nan")
+    se = sigma * np.sqrt(curve["spread"].to_numpy())
+    return spark.createDataFrame(_band(curve["fit"].to_numpy(), se, curve["x"].to_numpy()), OUTPUT_SCHEMA)
+
+
+def local_weights(xs: np.ndarray, at: float, nearest: int) -> np.ndarray:
+    """What each point's y counts for in the local quadratic fit at ``at``."""
+    distance = np.abs(xs - at)
+    radius = np.partition(distance, nearest - 1)[nearest - 1]
+    if radius == 0:
+        tricube, u = (distance == 0).astype(float), np.zeros_like(xs)
+    else:
+        u = (xs - at) / radius
+        tricube = np.clip(1 - np.abs(u) ** 3, 0, None) ** 3
+    root = np.sqrt(tricube)
+    design = np.stack([u**k for k in range(DEGREE + 1)], axis=1) * root[:, None]
+    return np.linalg.pinv(design)[0] * root
 
 
 def _cardinal_cubic(u):

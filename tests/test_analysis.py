@@ -121,3 +121,14 @@ def test_delivered_lines_give_the_score_of_the_tables_they_hold(spark, small_dir
     for a, b in zip(sorted(got), sorted(expected)):
         assert a[:2] == b[:2]
         assert all(x == y or x == pytest.approx(y, rel=1e-9) for x, y in zip(a[2:], b[2:]))
+
+
+def test_any_rating_time_passes(spark, data_root):
+    """Times that no timestamp holds, and the 64-bit limits, go through facts, splits and models."""
+    folder = os.path.join(data_root, "sf0.001")
+    ratings = Workspace(spark, folder).table("ratings")
+    times = [2**63 - 1, -(2**63), 1082154512000000, -1]
+    odd = ratings.limit(40).withColumn("ts", F.element_at(F.array(*[F.lit(t) for t in times]), F.abs(F.hash("movie_id")) % 4 + 1))
+    ws = Workspace(spark, folder, tables={"ratings": ratings.unionByName(odd)})
+    assert ws.stored_facts().where(F.col("ts").isNotNull() & F.col("week").isNull()).count() == 0
+    assert A.ratings_to_final_score(ws).count() == 7

@@ -104,6 +104,25 @@ def test_loess_fit_matches_brute_force(spark):
         assert r["lo"] < r["fit"] < r["hi"]
 
 
+def test_loess_band_uses_the_fit_at_every_point(spark):
+    rng = np.random.default_rng(4)
+    xs = np.sort(rng.choice(400, 90, replace=False)).astype(float)
+    ys = np.cos(xs / 60) + rng.normal(0, 0.3, len(xs))
+    # Fitting each unit vector gives the columns of the smoother matrix.
+    matrix = lambda at: np.array([[_loess_brute(xs, unit, x) for unit in np.eye(len(xs))] for x in at])
+    rest = np.eye(len(xs)) - matrix(xs)
+    sigma = np.sqrt(np.sum((rest @ ys) ** 2) / np.trace(rest @ rest.T))
+    rows = smooth.loess(spark.createDataFrame(list(zip(xs.tolist(), ys.tolist())), "x double, y double"), "x", "y").collect()
+    want = sigma * np.linalg.norm(matrix([r["x"] for r in rows]), axis=1)
+    assert [r["se"] for r in rows] == pytest.approx(want.tolist(), rel=1e-6)
+
+
+@pytest.mark.parametrize("points", [[], [(1.0, 2.0)], [(1.0, 2.0), (1.0, 3.0)], [(1.0, 2.0), (5.0, 3.0), (None, 1.0)]])
+def test_loess_of_few_points(spark, points):
+    rows = smooth.loess(spark.createDataFrame(points, "x double, y double"), "x", "y").collect()
+    assert len(rows) == (80 if points else 0)
+
+
 def test_spline_follows_a_line(spark):
     xs = np.linspace(0, 50, 400)
     df = spark.createDataFrame([(float(x), 2.0 + 0.1 * float(x)) for x in xs], "x double, y double")
