@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from ratecraft.plans import lines_jobs, model_jobs, profile_jobs, stats_jobs
+from ratecraft.plans import lines_jobs, model_jobs, profile_jobs, stats_jobs, validation_jobs
 from ratecraft.streaming import jobs as streaming_jobs
 
-JOB_MODULES = (profile_jobs, model_jobs, lines_jobs, stats_jobs, streaming_jobs)
+JOB_MODULES = (profile_jobs, model_jobs, validation_jobs, lines_jobs, stats_jobs, streaming_jobs)
 
 
 def jobs() -> dict:

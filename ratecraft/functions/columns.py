@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 86400
 SECONDS_PER_WEEK = 604800
 # The first Sunday 00:00:00 UTC after the epoch (1970-01-04), in epoch seconds.
 FIRST_SUNDAY = 259200

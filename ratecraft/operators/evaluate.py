@@ -8,6 +8,8 @@ grow with the grid or the number of models.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,26 @@ def score_curves(
     )
 
 
+def with_residual(model: EffectsModel, rows: DataFrame) -> tuple[DataFrame, Callable[..., Column]]:
+    """``rows`` with the model's effects, and what the first ``upto`` terms leave of the rating (by default all).
+
+    The second result takes a position in the grid, its lambda and ``upto``.
+    """
+    attached = attach_sums(rows, model.sums, TERM_KEYS[model.terms[0]])
+    attached, names = with_effects(model, attached, start=1)
+    mu = F.lit(model.mu).cast("double")
+
+    def residual(position: Column, lam: Column, upto: int | None = None) -> Column:
+        effects = [(F.col("_s0") - F.col("_n0") * mu) / (F.col("_n0") + lam)]
+        effects += [F.get(name, position) for name in names]
+        left = F.col("rating") - mu
+        for effect in effects[:upto]:
+            left = left - effect
+        return left
+
+    return attached, residual
+
+
 def _prediction(model: EffectsModel, effects: list[Column], unseen: str) -> Column:
     pred = F.lit(model.mu).cast("double")
     for e in effects:

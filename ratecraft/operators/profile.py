@@ -7,7 +7,7 @@ shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.operators.ranking import global_rank
@@ -110,6 +110,12 @@ def preview(facts: DataFrame, n: int = 5) -> DataFrame:
     return facts.limit(n)
 
 
+def genre_names(genres: Column | str) -> Column:
+    """The different names in a ``|``-separated text, trimmed and lower-cased; null for a null text."""
+    trimmed = F.transform(F.split(genres, r"\|"), lambda g: F.lower(F.regexp_replace(g, r"(?U)^\s+|\s+$", "")))
+    return F.array_distinct(F.filter(trimmed, lambda g: g != ""))
+
+
 def genre_counts(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """``genre, n, mean_rating``: names are trimmed and lower-cased, and count once per rating.
 
@@ -117,10 +123,8 @@ def genre_counts(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     very many ratings is one row in the join.
     """
     movies = ratings.groupBy("movie_id").agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
-    trimmed = F.transform(F.split("genres", r"\|"), lambda g: F.lower(F.regexp_replace(g, r"(?U)^\s+|\s+$", "")))
-    names = F.array_distinct(F.filter(trimmed, lambda g: g != ""))
     return (
-        movies.join(catalogue.select("movie_id", names.alias("names")), "movie_id", "left")
+        movies.join(catalogue.select("movie_id", genre_names("genres").alias("names")), "movie_id", "left")
         .select(F.explode_outer("names").alias("genre"), "n", "total")
         .groupBy("genre")
         .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
