@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratecraft.llm import decontaminate, licenses, line_dedup, quality, segmentation, simhash, token_store, url_rules, warc
+from ratecraft.llm import decontaminate, divergence, language, licenses, line_dedup, quality, segmentation, simhash
+from ratecraft.llm import token_store, url_rules, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +61,17 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes all documents into compressed token files and reports what the files hold of each."""
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     return token_store.stored_token_checksums(_table(spark, data_dir, "documents"), tokenizer)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw the third of them marked as held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.learn_languages(docs.where(~held_out))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
