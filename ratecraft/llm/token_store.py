@@ -13,10 +13,10 @@ shard needs.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +34,7 @@ MIN_COUNT = 4
 # Bytes of the texts in one shard.
 SHARD_BYTES = 2 << 20
 # Texts remembered with their ids by one Python worker.
-CACHED_UNITS = 400_000
-# One word, perhaps after a space: next to line feeds it encodes as it does alone.
-_PLAIN = re.compile(r" ?\S(?:[^\n]*\S)?")
+CACHED_UNITS = 2_000_000
 
 
 class Encoder:
@@ -44,7 +42,8 @@ class Encoder:
 
     Byte-level BPE vocabularies split a text before merging, always between a
     visible character and a following space or line feed. Pieces cut there
-    encode the same alone as in their text.
+    encode the same alone as in their text. Pieces are told apart by 64-bit
+    hashes. A special token's string in a text gets that token's id.
     """
 
     def __init__(self, path: str):
@@ -52,29 +51,21 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.line_feed = self._ids("\n")
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, units: list[bytes]) -> None:
-        if len(self.known) + len(units) > CACHED_UNITS:
-            self.known = {}
-        plain = [u for u in units if len(self.line_feed) == 1 and _PLAIN.fullmatch(u.decode())]
-        for at in range(0, len(plain), 256):
-            # One text for many words: line feeds keep them apart.
-            part = plain[at : at + 256]
-            ids = self._ids(b"\n".join(part).decode())
-            ends = [*np.flatnonzero(ids == self.line_feed[0]).tolist(), len(ids)]
-            if len(ends) == len(part):
-                packed = ids.tobytes()
-                self.known.update((u, packed[4 * a + 4 : 4 * b]) for u, a, b in zip(part, [-1, *ends], ends))
-        for u in units:
-            if u not in self.known:
-                self.known[u] = self._ids(u.decode()).tobytes()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # hashes of the pieces, ascending
+        self.place = np.zeros((0, 2), np.int64)  # where each piece's ids start in the pool, and how many they are
+        self.pool = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, units: list[str]) -> None:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        place = np.stack([len(self.pool) + np.cumsum(sizes) - sizes, sizes], axis=1)
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, place, axis=0)
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and how many belong to each."""
@@ -94,18 +85,15 @@ class Encoder:
         cut[-1] = False
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data)) if len(start) else start
-        _, where, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-        units = [buffer[a:b] for a, b in zip(start[where].tolist(), end[where].tolist())]
-        new = [u for u in units if u not in self.known]
-        if len(self.known) + len(new) > CACHED_UNITS:
-            new = units
-        self._learn(new)
-        ids = [self.known[u] for u in units]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        pool, first = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
-        n = sizes[which]
+        hashes, where, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+        if len(self.known) + len(hashes) > CACHED_UNITS:
+            self._forget()
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        if new.any():
+            self._learn(hashes[new], [buffer[a:b].decode() for a, b in zip(start[where[new]].tolist(), end[where[new]].tolist())])
+        first, n = self.place[np.searchsorted(self.known, hashes)][which].T
         total = np.append(0, np.cumsum(n))
-        out = pool[np.arange(total[-1]) + np.repeat(first[which] - total[:-1], n)]
+        out = self.pool[np.arange(total[-1]) + np.repeat(first - total[:-1], n)]
         return out, np.diff(total[np.searchsorted(start, np.append(0, ends))])
 
 
@@ -130,31 +118,48 @@ def compress(ids: np.ndarray, base: int, min_count: int = MIN_COUNT) -> Grammar:
     A round replaces many pairs at once. Where pairs overlap, the more frequent
     one is replaced, so copies of a passage turn into the same symbols.
     """
-    s = ids.astype(np.int64)
+    s = ids.astype(np.int32)
     pairs, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
+    # Places whose pair may still be frequent. Replacing only takes pairs of old
+    # symbols away, so a rare pair stays rare until one of its symbols is new.
+    live = np.ones(len(s), bool)
+    rank = np.zeros(len(s) + 2, np.int64)
     while len(s) >= min_count:
-        # A pair is at most as frequent as its bucket, so few need exact counts.
-        bucket = (s[:-1] * 40503 + s[1:]) & 0xFFFFF
-        open_ = (np.bincount(bucket, minlength=1 << 20) >= min_count)[bucket]
+        live[-1] = False
+        maybe = np.flatnonzero(live)
+        left, right = s[maybe], s[maybe + 1]
         # In a run of one symbol every other pair counts.
-        equal = np.flatnonzero(s[:-1] == s[1:])
+        alike = np.flatnonzero(left == right)
+        equal = maybe[alike]
         begins = np.flatnonzero(np.diff(equal, prepend=-2) > 1)
         within = np.arange(len(equal)) - np.repeat(begins, np.diff(np.append(begins, len(equal))))
-        open_[equal[within % 2 == 1]] = False
-        maybe = np.flatnonzero(open_)
-        found, which, count = np.unique((s[maybe] << 32) | s[maybe + 1], return_inverse=True, return_counts=True)
+        # A pair is at most as frequent as its bucket, so few need exact counts.
+        buckets = 1 << min(20, len(maybe).bit_length() + 1)
+        bucket = (left * np.int32(40503) + right) & np.int32(buckets - 1)
+        open_ = (np.bincount(bucket, minlength=buckets) >= min_count)[bucket]
+        live[maybe[~open_]] = False
+        open_[alike[within % 2 == 1]] = False
+        maybe = maybe[open_]
+        found, which, count = np.unique((left[open_].astype(np.int64) << 32) | right[open_], return_inverse=True, return_counts=True)
+        often = (count >= min_count)[which]
+        live[maybe[~often]] = False
+        maybe, which = maybe[often], which[often]
         # Among equally frequent pairs a hash decides, so that many places are settled in one round.
         order = (count << 32) | (mixed(found.astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
-        rank = np.zeros(len(s) + 1, np.int64)
-        rank[maybe + 1] = np.where(count >= min_count, order, 0)[which]
-        first = ((rank[1:-1] > rank[:-2]) & (rank[1:-1] >= rank[2:]))[maybe]
+        mine = rank[maybe + 1] = order[which]
+        first = (mine > rank[maybe]) & (mine >= rank[maybe + 2])
+        rank[maybe + 1] = 0
         at, rule = maybe[first], which[first]
         used = np.bincount(rule, minlength=len(found)) >= min_count
         if not used.any():
             break
         at, rule = at[used[rule]], rule[used[rule]]
         s[at] = base + len(pairs) + (np.cumsum(used) - 1)[rule]
-        s = np.delete(s, at + 1)
+        live[at] = live[np.maximum(at - 1, 0)] = True
+        kept = np.ones(len(s), bool)
+        kept[at + 1] = False
+        # The symbol before a new one may itself have been joined; then the new symbol before it is live already.
+        s, live = s[kept], live[kept]
         new = np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1)
         lengths = np.append(lengths, _lengths(new, base, lengths).sum(axis=1))
         pairs = np.concatenate([pairs, new])
