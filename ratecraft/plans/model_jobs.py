@@ -14,6 +14,7 @@ from ratecraft.operators.effects import fit, predict, user_drift
 from ratecraft.operators.evaluate import score_curves
 from ratecraft.operators.facts import movie_release_years
 from ratecraft.operators.joins import measured_broadcast
+from ratecraft.operators.joint import fit_jointly
 from ratecraft.operators.recommend import first_unrated, rank_movies
 from ratecraft.plans import analysis as A
 from ratecraft.plans.facts_sql import effects_sql, with_facts
@@ -301,3 +302,15 @@ def predict_validation_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_to_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis: facts, splits, tuning, leaderboard and the final validation score."""
     return A.ratings_to_final_score(workspace(spark, data_dir))
+
+
+def joint_effects(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """The four effects fitted together, so that their order does not matter; written."""
+    ws = workspace(spark, data_dir)
+
+    def build():
+        name = f"joint_{A._tag(lam)}"
+        model = fit_jointly(ws.stored_facts(), lam, ws.store, name)
+        return ws.store.write(model.withColumn("lambda", F.lit(float(lam))), name)
+
+    return ws.memo(("joint_effects", float(lam)), build).select("term", "key", "effect", "n")
