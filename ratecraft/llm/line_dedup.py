@@ -11,9 +11,10 @@ corpus by the length of a line. One edit leaves the first or the second half of
 a line unchanged, so only lines that share a half with another line are listed.
 
 Lines that meet are not paired with each other, as a form can belong to
-millions ("page N of the catalogue"). Lines equal but for the word at one
-position are all one edit apart, so the earliest of them settles the rest. A
-final comparison of the words themselves guards against equal hashes.
+millions ("page N of the catalogue"). Each form only tells its lines which
+is the earliest of them, and which one stays. A line that goes always has a
+near-copy that stays, so lines edited step by step don't vanish one after the
+other. A final comparison of the words themselves guards against equal hashes.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from ratecraft.llm.words import powers, find_words, mixed, text_groups
 
 # One word more or less makes a shorter line another line, so those repeat only if all words are equal.
 MIN_WORDS = 5
+# A line is common if it has more than this part of all places.
+COMMON_SHARE = 1000
 
 
 class _Lines:
@@ -138,7 +141,7 @@ def one_edit_apart(a: bytes, b: bytes) -> bool:
 
 
 def near_lines(docs: DataFrame, distinct: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``line`` for every different line with an earlier line one edit apart.
+    """``line`` for every different line that is one edit away from an earlier line that stays.
 
     ``distinct`` has ``line, first, halves``; ``first`` orders lines by where they first occur.
     """
@@ -158,29 +161,51 @@ def near_lines(docs: DataFrame, distinct: DataFrame, min_words: int = MIN_WORDS)
         listed.select("line", F.lit(-1).alias("at"), F.col("line").alias("form"))
     )
     met = forms.groupBy("form").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("form")
-    meeting = saved(forms.join(met, "form", "left_semi").join(distinct.select("line", "first"), "line"), "meeting")
-    earliest = F.min(F.struct("first", "line")).alias("earliest")
+    meeting = forms.join(met, "form", "left_semi").join(distinct.select("line", "first"), "line")
+    # Lines that take what others give are one edit apart: the same position
+    # replaced, or a whole line (-1) and a line with one word more (-2).
     whole = F.col("at") < 0
-    replaced = meeting.where(~whole).groupBy("form", "at").agg(earliest)
-    inserted = meeting.groupBy("form", whole.alias("whole")).agg(earliest)
-    pairs = (
-        meeting.join(replaced, ["form", "at"])
-        .select("line", "first", "earliest")
-        .unionByName(
-            meeting.withColumn("whole", ~whole).join(inserted, ["form", "whole"]).select("line", "first", "earliest")
-        )
-        .where("earliest.first < first")
-        .select("line", F.col("earliest.line").alias("other"))
-        .distinct()
+    replaced = meeting.where(~whole).select("line", "first", "form", F.col("at").alias("give"), F.col("at").alias("take"))
+    inserted = meeting.select(
+        "line", "first", "form", F.when(whole, -1).otherwise(-2).alias("give"), F.when(whole, -2).otherwise(-1).alias("take")
     )
+    repeats = _settle(replaced.unionByName(inserted).distinct())
     texts = listed.select("line", "content")
-    return (
-        pairs.join(texts, "line")
-        .join(texts.select(F.col("line").alias("other"), F.col("content").alias("earlier")), "other")
-        .where(F.udf(one_edit_apart, "boolean")("content", "earlier"))
-        .select("line")
-        .distinct()
-    )
+    pairs = repeats.join(texts, "line").join(texts.select(F.col("line").alias("keeper"), F.col("content").alias("earlier")), "keeper")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = [one_edit_apart(a.as_py(), b.as_py()) for a, b in zip(batch.column(1), batch.column(2))]
+            yield batch.select([0]).filter(pa.array(close, pa.bool_()))
+
+    return pairs.select("line", "content", "earlier").mapInArrow(compare, "line long")
+
+
+def _settle(links: DataFrame) -> DataFrame:
+    """``line, keeper``: the lines that go, each with an earlier line that stays.
+
+    Going by place, a line stays unless it takes from an earlier one that
+    stays. Each round settles all lines at once whose earlier neighbours are
+    settled, so the rounds follow the longest chain of edits, not the lines.
+    """
+    links, gone = saved(links.withColumn("stays", F.lit(False)), "links"), None
+    place = F.struct("first", "line")
+    while True:
+        given = links.groupBy("form", F.col("give").alias("take")).agg(
+            F.min(place).alias("earliest"), F.min(F.when(F.col("stays"), place)).alias("keeper")
+        )
+        open_lines = links.where("not stays").join(given, ["form", "take"], "left").groupBy("line", "first")
+        seen = open_lines.agg(F.min("earliest").alias("earliest"), F.min("keeper").alias("keeper"))
+        goes = F.coalesce(F.col("keeper.first") < F.col("first"), F.lit(False))
+        free = F.coalesce(F.col("earliest.first") >= F.col("first"), F.lit(True))
+        verdicts = saved(seen.select("line", goes.alias("goes"), free.alias("free"), F.col("keeper.line").alias("keeper")), "settled")
+        found = verdicts.where("goes").select("line", "keeper")
+        gone = found if gone is None else gone.unionByName(found)
+        if verdicts.where("not goes and not free").isEmpty():
+            return gone
+        settled = verdicts.select("line", "goes", "free")
+        links = links.join(settled, "line", "left").where("goes is null or not goes")
+        links = saved(links.withColumn("stays", F.col("stays") | F.coalesce("free", F.lit(False))).drop("goes", "free"), "links")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -188,7 +213,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     A line goes if an equal line stands earlier: in a document with a smaller
     id, or before it in the same one. Between lines of at least ``min_words``
-    words, one that is a single word edit away counts as equal. Spacing between
+    words, one that stays and is a single word edit away counts as equal. Spacing between
     words does not count. Lines without words, and documents with a null id or
     text, stay as they are; a document may end up empty. Repeated rows of one document are cleaned alike. Other columns
     are kept; an empty table gives an empty result.
@@ -203,10 +228,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     )
     near = near_lines(texts, distinct, min_words).withColumn("near", F.lit(True))
     verdicts = distinct.select("line", "first", "n").join(near, "line", "left").where("near or n > 1")
+    # At most a thousand lines can each hold a thousandth of all places. Their verdicts go to every task.
+    common = F.broadcast(verdicts.where(F.col("n") * COMMON_SHARE > lines.count()))
+    places = lines.select("doc_id", "line_no", "line")
+    judged = places.join(common, "line").unionByName(
+        places.join(common.select("line"), "line", "left_anti").join(verdicts, "line")
+    )
     removed = (
-        lines.select("doc_id", "line_no", "line")
-        .join(verdicts, "line")
-        .where("near or struct(doc_id, line_no) > first")
+        judged.where("near or struct(doc_id, line_no) > first")
         .groupBy(F.col("doc_id").alias("of_doc"))
         .agg(F.collect_set(F.col("line_no").cast("int")).alias("gone"))
     )

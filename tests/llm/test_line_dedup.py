@@ -25,7 +25,7 @@ def plain(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
             near = [s for s in seen if min(len(s), len(words)) >= 5]
             if not words or not (words in seen or any(edits(words, s) <= 1 for s in near)):
                 kept.append(line)
-            seen.append(words)
+                seen.append(words)
         out[i] = None if text is None else "\n".join(kept)
     return out
 
@@ -51,6 +51,14 @@ def test_random_lines(spark):
     assert next(r for r in rows if r["doc_id"] is None)["text"] == docs[0][1]
 
 
+def test_every_removed_line_has_a_near_copy_that_stays(spark):
+    # Each line differs from the one before by one word, the last from the first by all.
+    steps = [" ".join(["new"] * i + ["old"] * (6 - i)) for i in range(7)]
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(steps)], "doc_id long, text string")
+    left = sorted(r["doc_id"] for r in drop_repeated_lines(docs).where("text <> ''").collect())
+    assert left == [0, 2, 4, 6]
+
+
 def test_short_lines_repeat_only_if_equal(spark):
     docs = spark.createDataFrame([(1, "Read more\n\nRead  more\n\nRead less\nHome"), (2, "Home\nHome page\n \n")], "doc_id long, text string")
     found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in drop_repeated_lines(docs).collect()}
