@@ -108,8 +108,10 @@ def host_verdicts(measured: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
     mean = (total["failed"] or 0) / n
     chance = mean * (1 - mean)
     spread = (total["squares"] or 0) / n - mean * mean - chance * total["hosts"] / n
-    # Without spread beyond chance all hosts are alike; the prior then outweighs any of them.
-    strength = chance / spread - 1 if spread > 0 else float(n)
+    # Without spread beyond chance all hosts are alike, and with one document
+    # each nothing tells them apart; the prior then outweighs any of them.
+    apart = spread > 0 and total["hosts"] < n
+    strength = chance * (1 - total["hosts"] / n) / spread - 1 if apart else float(n)
     strength = min(max(strength, 1.0), float(n))
     rate = (F.col("n_failed") + F.lit(mean * strength)) / (F.col("n_docs") + F.lit(strength))
     return hosts.withColumn("failure_rate", rate).withColumn("host_rejected", F.col("failure_rate") >= limit)

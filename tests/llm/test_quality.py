@@ -60,3 +60,18 @@ def test_rates_shrink_towards_all_hosts(spark):
 
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_prior_recovers_how_much_hosts_differ(spark):
+    # Made-up hosts with two documents each, whose failure rates follow a beta distribution of strength 4.
+    import numpy as np
+
+    rng = np.random.default_rng(6)
+    failed = rng.random((30_000, 2)) < rng.beta(1.2, 2.8, 30_000)[:, None]
+    rows = [(f"h{i}", bool(x)) for i, pair in enumerate(failed) for x in pair]
+    measured = spark.createDataFrame(rows, "host string, failed boolean")
+    clean = host_verdicts(measured).where("n_failed = 0").first()["failure_rate"]
+    share = failed.mean()
+    assert 2 * clean / (share - clean) == pytest.approx(4, rel=0.15)
+    single = host_verdicts(measured.dropDuplicates(["host"])).agg({"failure_rate": "max"}).first()[0]
+    assert single == pytest.approx(share, abs=0.02)
