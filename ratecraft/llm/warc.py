@@ -144,7 +144,10 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], b
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archives (gzipped or plain) in ``folder``, segments apart."""
+    """Every record of the archives (gzipped or plain, of any name) in ``folder``, segments apart.
+
+    A task holds one archive at a time as a whole, so archives must be under 2 GB.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["record_id", "record_type", "uri", "refers_to", "origin_id", "segment", "total_length", "block"]
@@ -168,7 +171,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    files = spark.read.format("binaryFile").load(folder)
     return files.select("content").mapInArrow(parse, _RECORD_SCHEMA)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from ratecraft.llm import warc
-from ratecraft.llm.warc import archive_digests, chunked, read_archives, unchunked, write_archives
+from ratecraft.llm.warc import archive_digests, chunked, read_archives, read_records, unchunked, write_archives
 
 
 def test_pages_and_revisits(spark, small_dir):
@@ -51,3 +51,11 @@ def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert archive_digests(pages).count() == 0
     write_archives(pages, str(tmp_path / "none"))
+
+
+def test_archives_of_any_name_are_read(spark, tmp_path):
+    # A made-up crawl archive with one record.
+    record = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:x:1:>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    (tmp_path / "CRAWL-1.warc").write_bytes(record)
+    (tmp_path / "_SUCCESS").write_bytes(b"")
+    assert [bytes(r["block"]) for r in read_records(spark, str(tmp_path)).collect()] == [b"hi"]
