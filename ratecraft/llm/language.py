@@ -51,8 +51,11 @@ def learn_languages(labelled: DataFrame, seed: int = 11) -> LanguageModel:
     partitioning. Only their passages reach the driver.
     """
     known = labelled.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    drawn = known.select("doc_id", "lang").withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= SAMPLE_DOCUMENTS)
+    drawn = known.select("doc_id", "lang", F.xxhash64(F.lit(seed), "doc_id").alias("_order")).withColumn("_part", F.pmod("_order", F.lit(64)))
+    # First within parts of a language, so that no task ranks a frequent one alone.
+    for keys in (["lang", "_part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_order", "doc_id"))
+        drawn = drawn.withColumn("_place", place).where(F.col("_place") <= SAMPLE_DOCUMENTS)
     texts = known.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "lang")), "doc_id").select("lang", "text")
 
     def passages(batches):
