@@ -15,6 +15,8 @@ way with maxima of their own, bounded by the one just taken.
 
 Pieces never reach over the start of a word, so lattices are built once per
 different word of a group of texts, and all words walk down at the same time.
+Words of scripts without spaces are cut further, wherever no piece crosses:
+what is drawn on one side of such a place does not depend on the other.
 Random numbers are hashes of the row's key and the position, so a repeated
 task draws the same segmentations.
 """
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from functools import lru_cache
+from math import exp, log
 from typing import NamedTuple
 from zlib import crc32
 
@@ -37,6 +40,10 @@ from ratecraft.llm.words import mixed, span_hashes, text_groups
 SAMPLES = 2
 # Bytes of texts whose words share one lattice.
 _GROUP_BYTES = 2 << 20
+# Longer words, as in scripts without spaces, are cut wherever no piece crosses.
+_LONG_WORD = 48
+# With fewer places than this to work on at once, single numbers are faster than arrays.
+_FEW = 64
 _SPACE_MARK = "▁"
 _64 = (1 << 64) - 1
 # Sets this much less likely (in nats) than all others together never hold the maximum in double precision.
@@ -136,12 +143,9 @@ class Lattice(NamedTuple):
     up_to: np.ndarray  # chances summed over the node's edges so far
 
 
-def build_lattice(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Lattice:
-    """The lattice of the units ``data[start:end]``, which fill ``data`` without gaps."""
-    n = len(data)
-    unit_end = np.repeat(end, end - start).astype(np.int32)
-    at = np.arange(n, dtype=np.int32)
-    place, stop, state = at, unit_end, np.zeros(n, np.int32)
+def _matches(vocabulary: Pieces, data: np.ndarray, at: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end and id of every piece that begins at a place ``at`` and ends by its ``stop``."""
+    place, state = at, np.zeros(len(at), np.int32)
     sources, targets, found = [at[:0]], [at[:0]], [at[:0]]
     while len(at):
         state = vocabulary.next[state, data[place]]
@@ -154,19 +158,37 @@ def build_lattice(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end:
         found.append(piece[hit])
         more = np.flatnonzero(place < stop)
         at, place, stop, state = at[more], place[more], stop[more], state[more]
+    return np.concatenate(sources), np.concatenate(targets), np.concatenate(found)
+
+
+def _uncrossed(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Starts of characters inside the words ``data[start:end]`` that no piece reaches over."""
+    size = end - start
+    last = np.cumsum(size)
+    at = (np.arange(size.sum()) + np.repeat(start - (last - size), size)).astype(np.int32)
+    source, target, _ = _matches(vocabulary, data, at, np.repeat(end, size).astype(np.int32))
+    n = len(data) + 1
+    inside = np.cumsum(np.bincount(source + 1, minlength=n) - np.bincount(target, minlength=n))
+    return at[(inside[at] == 0) & ((data[at] & 0xC0) != 0x80)]
+
+
+def build_lattice(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Lattice:
+    """The lattice of the units ``data[start:end]``, which fill ``data`` without gaps."""
+    n = len(data)
+    unit_end = np.repeat(end, end - start).astype(np.int32)
+    source, target, found = _matches(vocabulary, data, np.arange(n, dtype=np.int32), unit_end)
     # Characters that are no pieces are spelled out in bytes.
     lead = (data & 0xC0) != 0x80
     lead[start] = True
     opens = np.flatnonzero(lead)
     width = np.diff(np.append(opens, n))
     has_piece = np.zeros(n + 1, bool)
-    source, target = np.concatenate(sources), np.concatenate(targets)
     character = np.cumsum(lead)
     has_piece[source[lead[source] & np.append(lead, True)[target] & (character[target - 1] == character[source])]] = True
     spelled = np.flatnonzero(~np.repeat(has_piece[opens], width)).astype(np.int32)
     source = np.concatenate([source, spelled])
     target = np.concatenate([target, spelled + np.int32(1)])
-    piece = np.concatenate([*found, vocabulary.of_byte[data[spelled]]])
+    piece = np.concatenate([found, vocabulary.of_byte[data[spelled]]])
     order = np.argsort(source, kind="stable")
     source, target, piece = source[order], target[order], piece[order]
     first = np.searchsorted(source, np.arange(n + 1))
@@ -180,7 +202,8 @@ def build_lattice(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end:
     value = np.zeros(len(piece))
     ends_unit = np.zeros(n + 1, bool)
     ends_unit[end] = True
-    for a, b in zip(steps[:-1].tolist(), steps[1:].tolist()):
+    few = int(np.argmax(np.append(np.diff(steps), 0) < _FEW))
+    for a, b in zip(steps[:few].tolist(), steps[1 : few + 1].tolist()):
         nodes = by_distance[a:b]
         nodes = nodes[first[nodes + 1] > first[nodes]]  # none within a character that is a piece
         if not len(nodes):
@@ -190,6 +213,7 @@ def build_lattice(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end:
         edges = np.arange(degree.sum()) + np.repeat(first[nodes] - bounds, degree)
         value[edges] = weight[edges] + np.where(ends_unit[target[edges]], 0.0, to_end[target[edges]])
         to_end[nodes] = np.logaddexp.reduceat(value[edges], bounds)
+    _finish(by_distance[steps[few] :], first, target, weight, ends_unit, value, to_end)
     log_chance = value - to_end[source]
     chance = np.exp(log_chance)
     sums = np.append(0.0, np.cumsum(chance))
@@ -198,11 +222,25 @@ def build_lattice(vocabulary: Pieces, data: np.ndarray, start: np.ndarray, end:
     return Lattice(first, source, piece, target, chance, log_chance, up_to)
 
 
+def _finish(nodes: np.ndarray, *arrays: np.ndarray) -> None:
+    """Fills in the last two arrays, values of edges and totals to the unit's end, for ``nodes`` one by one."""
+    first, target, weight, ends_unit, value, to_end = map(memoryview, arrays)
+    for node in nodes.tolist():
+        a, b = first[node], first[node + 1]
+        if a == b:
+            continue
+        found = [weight[e] if ends_unit[target[e]] else weight[e] + to_end[target[e]] for e in range(a, b)]
+        top = max(found)
+        to_end[node] = top + log(sum([exp(v - top) for v in found]))
+        for e, v in zip(range(a, b), found):
+            value[e] = v
+
+
 def _walk(lattice: Lattice, node: np.ndarray, stop: np.ndarray, *key: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """A random way from each ``node`` to its ``stop``: all edges in order, and how many each way has."""
     who, steps, step = np.arange(len(node)), [], 0
     length = np.zeros(len(node), np.int64)
-    while len(who):
+    while len(who) >= _FEW:
         u = _uniform(*(k[who] if isinstance(k, np.ndarray) else k for k in key), step)
         edge = lattice.first[node]
         later = np.flatnonzero(lattice.up_to[edge] < u)
@@ -214,8 +252,22 @@ def _walk(lattice: Lattice, node: np.ndarray, stop: np.ndarray, *key: np.ndarray
         node = lattice.to[edge]
         more = node < stop[who]
         who, node, step = who[more], node[more], step + 1
+    first, up_to, to = map(memoryview, (lattice.first, lattice.up_to, lattice.to))
+    rest = []
+    for w, at, last in zip(who.tolist(), node.tolist(), stop[who].tolist()):
+        numbers, way = [int(k[w]) if isinstance(k, np.ndarray) else k for k in key], []
+        while at < last:
+            u, edge = _uniform_one(*numbers, step + len(way)), first[at]
+            while up_to[edge] < u:
+                edge += 1
+            way.append(edge)
+            at = to[edge]
+        length[w] += len(way)
+        rest.append((w, way))
     begin = np.cumsum(length) - length
     out = np.zeros(length.sum(), np.int64)
+    for w, way in rest:
+        out[begin[w] + step : begin[w] + length[w]] = way
     for i, (who, edge) in enumerate(steps):
         out[begin[who] + i] = edge
     return out, length
@@ -312,6 +364,10 @@ def sample_texts(
     cut[-1] = False
     start = np.flatnonzero(cut)
     end = np.append(start[1:], len(data)) if len(start) else start
+    if len(long := np.flatnonzero(end - start > _LONG_WORD)):
+        cut[_uncrossed(vocabulary, data, start[long], end[long])] = True
+        start = np.flatnonzero(cut)
+        end = np.append(start[1:], len(data))
     _, where, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
     size = (end - start)[where]
     last = np.cumsum(size)

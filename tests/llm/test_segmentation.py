@@ -10,6 +10,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from ratecraft.llm import segmentation
 from ratecraft.llm.segmentation import Pieces, decode_pieces, sample_segmentations, sample_texts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -50,6 +51,30 @@ def test_samples_follow_the_distribution_without_replacement(vocabulary):
         assert second[way] / n == pytest.approx(drawn_second, abs=0.025)
 
 
+def test_long_words_follow_the_distribution(vocabulary, monkeypatch):
+    monkeypatch.setattr(segmentation, "_LONG_WORD", 3)
+    expected = every_way(vocabulary, b" cat9on")
+    n = 6000
+    found = Counter()
+    for _, number, way, chance, _ in sample_texts(vocabulary, [b"cat9on"] * n, np.arange(n), 2):
+        assert chance == pytest.approx(log(expected[tuple(way.tolist())]), abs=1e-9)
+        found[number, tuple(way.tolist())] += 1
+    for way, p in expected.items():
+        assert found[1, way] / n == pytest.approx(p, abs=0.025)
+
+
+def test_texts_without_spaces_are_drawn_alike_alone_and_among_others(vocabulary):
+    # Texts made up for this test: Chinese characters, and letters that pieces cross everywhere.
+    texts = ["".join(chr(0x4E00 + i * i % 20000) for i in range(20000)), "ab" * 20000, "=" * 300, "漢é9" * 50]
+    data = [t.encode() for t in texts] + [b"unbroken" * 30] * 200
+    together = list(sample_texts(vocabulary, data, np.arange(len(data)), 2))
+    for t in range(len(texts)):
+        alone = list(sample_texts(vocabulary, [data[t]], np.array([t]), 2))
+        ways = [x[2].tolist() for x in together if x[0] == t]
+        assert [x[2].tolist() for x in alone] == ways
+        assert all(vocabulary.decode(w) == data[t] for w in ways)
+
+
 def test_inclusion_weights_give_unbiased_totals(vocabulary):
     n = 4000
     ratios = [exp(p - q) for _, _, _, p, q in sample_texts(vocabulary, [b"cat on"] * n, np.arange(n), 3)]
