@@ -18,7 +18,7 @@ from ratecraft.operators.joint import fit_jointly
 from ratecraft.operators.recommend import first_unrated, rank_movies
 from ratecraft.plans import analysis as A
 from ratecraft.plans.facts_sql import effects_sql, with_facts
-from ratecraft.plans.workspace import workspace
+from ratecraft.plans.workspace import Workspace, workspace
 
 
 # ---------------------------------------------------------------- holdouts
@@ -175,7 +175,11 @@ def recommend_movies(spark: SparkSession, data_dir: str, lam: float = 5.0, k: in
     The prediction is the mean plus the movie, user and release-year effects.
     Movies whose scores agree to 9 decimals are offered in order of their ids.
     """
-    ws = workspace(spark, data_dir)
+    return recommended(workspace(spark, data_dir), lam, k)
+
+
+def recommended(ws: Workspace, lam: float, k: int) -> DataFrame:
+    """The recommendations from the tables of ``ws``; see ``recommend_movies``."""
     model = A.facts_model(ws, lam)
     titles = movie_release_years(ws.table("movies"))
     years = model.effect_table("year").select("release_year", F.col("effect").alias("year_effect"))
