@@ -294,15 +294,17 @@ class _Search:
         lattice, n = self.lattice, 256
         while True:
             part = way[:n]
-            before = np.append(0.0, np.cumsum(lattice.log_chance[part]))
+            before = np.zeros(len(part) + 1)
+            np.cumsum(lattice.log_chance[part], out=before[1:])
             if n >= len(way) or before[-1] < _NEGLIGIBLE:
                 break
-            n *= 4
-        node = lattice.node[part]
-        branches = lattice.first[node + 1] - lattice.first[node] > 1
-        branches[:fresh_from] = False
-        rest = 1.0 - lattice.chance[part]
-        at = np.flatnonzero(branches & (rest > 0))
+            n *= 2
+        if before[-1] < _NEGLIGIBLE:
+            part = part[: int(np.argmax(before < _NEGLIGIBLE))]
+            before = before[: len(part) + 1]
+        rest = 1.0 - lattice.chance[part]  # nothing where there is only one edge
+        rest[:fresh_from] = 0.0
+        at = np.flatnonzero(rest > 0)
         maxima = np.full(len(part), -np.inf)
         noise = _uniform(self.key, len(self.found) + 101, at)
         maxima[at] = _bounded(_gumbel(before[at] + np.log(rest[at]), noise), value)
