@@ -48,7 +48,7 @@ FINAL_MODEL = 6
 
 @dataclass
 class Split:
-    """A labelled split written as one table partitioned by ``split``."""
+    """A labelled split written as one table."""
 
     labelled: DataFrame
     kept_label: str
@@ -77,10 +77,10 @@ def _split(ws: Workspace, source: DataFrame, p, seed, cold, labels, name, made=N
         source, p, seed, cold=cold, labels=labels, store=ws.store, name=name, identity=FACT_IDENTITY,
         draw=made,
     )
-    written = ws.store.write(labelled, f"{name}_split", partition_by=["split"])
+    written = ws.store.write(labelled, f"{name}_split")
     split = Split(written, labels[0], labels[1], [s for s, _, _ in made.strata])
     # The drawn total is known from the strata; the held-out count reads one
-    # partition of the written table.
+    # column of the written table.
     n_drawn = made.drawn_total()
     n_held = written.where(F.col("split") == labels[1]).count()
     report = ws.spark.createDataFrame(

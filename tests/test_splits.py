@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.facts import enrich
 from ratecraft.operators.splits import Draw, draw_size, split_holdout, strata_breaks
+from ratecraft.plans.store import TableStore
 from ratecraft.sources.tables import read_movies, read_ratings
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
@@ -126,3 +127,10 @@ def test_drawn_rows_come_first_in_hash_order(spark):
         members.sort(key=lambda r: [(x is not None, x) for x in r["at"]])
         expected.update(tuple(r)[2:] for r in members[: draw_size(len(members), 0.1)])
     assert drawn == expected
+
+
+def test_labelling_leaves_the_rows_where_they_are(spark, facts, tmp_path):
+    store = TableStore(spark, str(tmp_path / "split"))
+    labelled = split_holdout(facts, 0.1, 1, cold="drop", store=store)
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning(user_id" not in plan

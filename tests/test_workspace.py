@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from ratecraft.plans import profile_jobs
-from ratecraft.plans.workspace import workspace
+from ratecraft.plans.workspace import Workspace, workspace
 from ratecraft.sources.tables import RATINGS_SCHEMA
 
 
@@ -31,3 +33,14 @@ def test_preview_shows_facts(spark, small_dir):
     rows = profile_jobs.preview_rows(spark, small_dir).collect()
     facts = {tuple(r) for r in profile_jobs.enrich_ratings(spark, small_dir).collect()}
     assert len(rows) == 5 and all(tuple(r) in facts for r in rows)
+
+
+def test_facts_of_a_user_are_stored_together(spark, odd_dir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        facts = Workspace(spark, odd_dir).numbered_facts()
+        files = facts.select("user_id", F.input_file_name().alias("file")).distinct()
+        assert files.select("file").distinct().count() > 1
+        assert files.count() == files.select("user_id").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
