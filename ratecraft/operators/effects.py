@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import SECONDS_PER_WEEK
+from ratecraft.operators.joins import measured_broadcast
 from ratecraft.plans.store import TableStore
 
 # Term name -> key column of the rating facts.
@@ -123,59 +124,72 @@ def fit(
     raw = rows.groupBy(first_key).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("_r").alias("s")
     ).select(F.col(first_key).alias("key"), "n", "s")
+    lookup = raw
     if store is not None:
         raw = store.write(raw, f"{prefix}_{terms[0]}_sums")
+        lookup, _ = measured_broadcast(raw)
     stats = raw.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
     n = int(stats["n"] or 0)
     mu = stats["s"] / n if n else None
-    model = EffectsModel(mu=mu, n=n, lambdas=grid, terms=terms, sums=raw)
+    model = EffectsModel(mu=mu, n=n, lambdas=grid, terms=terms, sums=lookup)
     mu_col = F.lit(mu if mu is not None else 0.0)
     earlier: list = []
+    attach: list = []
     for i, term in enumerate(terms):
         key = TERM_KEYS[term]
+        # The latest term is attached first: where that takes a shuffle, the
+        # rows still carry nothing but their keys and rating.
+        ahead = rows
+        for join in reversed(attach):
+            ahead = join(ahead)
         if i > 0 and term in BOUNDED_TERMS and i == len(terms) - 2:
-            # A bounded term followed by the last term: both come from one
-            # aggregate over (this key, last key) pairs, a small table, so the
-            # training rows are read once for the two of them.
+            # A bounded term followed by the last term: both come from one pass
+            # over the training rows.
             last = terms[-1]
-            pairs = rows.groupBy(key, TERM_KEYS[last]).agg(
+            keys = [F.struct(F.lit(t).alias("term"), F.col(TERM_KEYS[t]).cast("bigint").alias("key")) for t in (term, last)]
+            sums = ahead.select("*", F.inline(F.array(*keys))).groupBy("term", "key").agg(
                 F.count(F.lit(1)).alias("n"), *_residual_sums(mu_col, earlier, len(grid))
             )
+            pairs = rows.groupBy(F.col(key).alias("first"), F.col(TERM_KEYS[last]).alias("last")).agg(F.count(F.lit(1)).alias("n"))
             if store is not None:
+                sums = store.write(sums, f"{prefix}_{term}_{last}_sums")
                 pairs = store.write(pairs, f"{prefix}_{term}_{last}_pairs")
-            model.tables[term], model.tables[last] = _pair_effects(pairs, key, TERM_KEYS[last], grid)
+            model.tables[term], table = _last_effects(sums, pairs, term, last, grid)
+            model.tables[last] = store.write(table, f"{prefix}_{last}") if store is not None else table
             break
         if i == 0:
             centred = F.col("s") - F.col("n") * mu_col
             eff = F.array(*[centred / (F.col("n") + F.lit(lam)) for lam in grid])
-            table = raw.select("key", "n", eff.alias("eff"))
+            # Effects at one lambda are as small as the sums, and looked up alike.
+            table = (lookup if len(grid) == 1 else raw).select("key", "n", eff.alias("eff"))
         else:
             residuals = _residual_sums(mu_col, earlier, len(grid))
-            agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *residuals)
-            eff = F.array(
-                *[F.col(f"s{li}") / (F.col("n") + F.lit(lam)) for li, lam in enumerate(grid)]
-            )
-            table = agg.select(
-                F.col(key).alias("key"), F.col("n").cast("bigint").alias("n"), eff.alias("eff")
-            )
+            agg = ahead.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *residuals)
+            table = agg.select(F.col(key).alias("key"), F.col("n").cast("bigint").alias("n"), _shrunk(grid).alias("eff"))
             if store is not None:
                 table = store.write(table, f"{prefix}_{term}")
         model.tables[term] = table
-        if i + 1 < len(terms):
-            if i == 0:
-                # The first term rides along as its raw sum and count (two
-                # numbers per row, not a grid-sized array); each grid
-                # position's effect is computed in place.
-                rows = attach_sums(rows, raw, key)
-                earlier.append(
-                    lambda li: (F.col("_s0") - F.col("_n0") * mu_col) / (F.col("_n0") + F.lit(grid[li]))
-                )
-            else:
-                rows = _attach(rows, table, key, f"_e{i}", term in BOUNDED_TERMS)
-                earlier.append(lambda li, name=f"_e{i}": F.col(name)[li])
+        if i == 0:
+            # The first term rides along as its raw sum and count (two
+            # numbers per row, not a grid-sized array); each grid
+            # position's effect is computed in place.
+            attach.append(lambda to, key=key: attach_sums(to, lookup, key))
+            earlier.append(
+                lambda li: (F.col("_s0") - F.col("_n0") * mu_col) / (F.col("_n0") + F.lit(grid[li]))
+            )
+        else:
+            attach.append(
+                lambda to, table=table, key=key, name=f"_e{i}", small=term in BOUNDED_TERMS: _attach(to, table, key, name, small)
+            )
+            earlier.append(lambda li, name=f"_e{i}": F.col(name)[li])
     return model
 
 
+def _shrunk(grid: list[float]) -> Column:
+    """Per grid position: the residual sum over the count plus lambda."""
+    return F.array(*[F.col(f"s{li}") / (F.col("n") + F.lit(lam)) for li, lam in enumerate(grid)])
+
+
 def _residual_sums(mu_col: Column, earlier: list, size: int) -> list[Column]:
     """Per grid position: sum of the rating minus the mean and the earlier effects.
 
@@ -191,33 +205,24 @@ def _residual_sums(mu_col: Column, earlier: list, size: int) -> list[Column]:
     return sums
 
 
-def _pair_effects(pairs: DataFrame, key: str, last_key: str, grid: list[float]) -> tuple[DataFrame, DataFrame]:
-    """Effects of a bounded term and of the term after it, from per-pair sums.
+def _last_effects(
+    sums: DataFrame, pairs: DataFrame, term: str, last: str, grid: list[float]
+) -> tuple[DataFrame, DataFrame]:
+    """Effects of a bounded term and of the term after it.
 
-    The later term's residual subtracts the bounded term's effect row by row;
-    summed over a pair of keys that is the pair's sum minus its count times
-    that effect.
+    ``sums`` holds what the terms before both leave, per key of either. The last
+    term's residual also lacks the bounded term's effect: over a key's rows,
+    that effect times the rows that share both keys, which ``pairs`` counts.
     """
-    size = len(grid)
-    first = pairs.groupBy(key).agg(
-        F.sum("n").cast("bigint").alias("n"), *[F.sum(f"s{li}").alias(f"s{li}") for li in range(size)]
-    )
-    first = first.select(
-        F.col(key).alias("key"),
-        "n",
-        F.array(*[F.col(f"s{li}") / (F.col("n") + F.lit(lam)) for li, lam in enumerate(grid)]).alias("eff"),
-    )
+    of = lambda t: sums.where(F.col("term") == t)
+    first = of(term).select(F.col("key").cast(pairs.schema["first"].dataType).alias("key"), F.col("n").cast("bigint").alias("n"), _shrunk(grid).alias("eff"))
     lookup = F.broadcast(first.select(F.col("key").alias("_k"), F.col("eff").alias("_b")))
-    joined = pairs.join(lookup, pairs[key].eqNullSafe(lookup["_k"]), "left")
-    second = joined.groupBy(last_key).agg(
-        F.sum("n").cast("bigint").alias("n"),
-        *[F.sum(F.col(f"s{li}") - F.col("n") * F.col("_b")[li]).alias(f"t{li}") for li in range(size)],
-    )
-    second = second.select(
-        F.col(last_key).alias("key"),
-        "n",
-        F.array(*[F.col(f"t{li}") / (F.col("n") + F.lit(lam)) for li, lam in enumerate(grid)]).alias("eff"),
+    taken = pairs.join(lookup, F.col("first").eqNullSafe(F.col("_k")), "left").groupBy("last").agg(
+        *[F.sum(F.col("n") * F.col("_b")[li]).alias(f"t{li}") for li in range(len(grid))]
     )
+    left = of(last).join(taken, F.col("key").eqNullSafe(F.col("last")))
+    effects = [(F.col(f"s{li}") - F.col(f"t{li}")) / (F.col("n") + F.lit(lam)) for li, lam in enumerate(grid)]
+    second = left.select(F.col("last").alias("key"), F.col("n").cast("bigint").alias("n"), F.array(*effects).alias("eff"))
     return first, second
 
 

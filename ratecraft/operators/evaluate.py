@@ -42,11 +42,11 @@ def score_curves(
     keys = sorted({TERM_KEYS[t] for t in model.terms[:upto]})
     base = rows.select(*keys, F.col(rating).alias("_y"))
     effects = []
+    attached, names = with_effects(model, base, upto, start=1)
     if upto:
         # The first term rides along as two numbers, not as an array over the grid.
-        base = attach_sums(base, model.sums, TERM_KEYS[model.terms[0]])
+        attached = attach_sums(attached, model.sums, TERM_KEYS[model.terms[0]])
         effects.append((F.col("_s0") - F.col("_n0") * F.lit(model.mu)) / (F.col("_n0") + F.col("lambda")))
-    attached, names = with_effects(model, base, upto, start=1)
     effects += [F.element_at(F.col(name), F.col("_li") + 1) for name in names]
     known = ["_n0", *names][:upto]
     if unseen == "skip":
@@ -93,8 +93,8 @@ def with_residual(model: EffectsModel, rows: DataFrame) -> tuple[DataFrame, Call
 
     The second result takes a position in the grid, its lambda and ``upto``.
     """
-    attached = attach_sums(rows, model.sums, TERM_KEYS[model.terms[0]])
-    attached, names = with_effects(model, attached, start=1)
+    attached, names = with_effects(model, rows, start=1)
+    attached = attach_sums(attached, model.sums, TERM_KEYS[model.terms[0]])
     mu = F.lit(model.mu).cast("double")
 
     def residual(position: Column, lam: Column, upto: int | None = None) -> Column:

@@ -8,6 +8,7 @@ import pytest
 
 from ratecraft.operators.effects import fit, lambda_grid, predict
 from ratecraft.operators.evaluate import best_lambda, score_curves
+from ratecraft.plans.store import TableStore
 
 WEEK_A, WEEK_B = 979430400, 980035200
 TRAIN = [
@@ -131,3 +132,10 @@ def test_plan_has_no_python_udf(frames):
     model = fit(train, lambdas=lambda_grid())
     plan = score_curves(model, test, {6: 4})._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pairs_of_years_and_weeks_carry_only_their_count(spark, frames, tmp_path):
+    store = TableStore(spark, str(tmp_path / "fit"))
+    model = fit(frames[0], lambdas=lambda_grid(), store=store)
+    assert len(store.read("effects_year_week_pairs").columns) == 3
+    assert _effects(model, "week", 4)[WEEK_A] == pytest.approx(float(EXPECTED[1.0][3][WEEK_A]), abs=1e-12)
