@@ -16,7 +16,7 @@ from ratecraft.operators.bursts import rating_bursts, steady_stretches
 from ratecraft.operators.effects import ALL_TERMS, fit, predict
 from ratecraft.operators.evaluate import rmse_of
 from ratecraft.operators.next_terms import fit_next_terms, genre_sets, score_next_terms
-from ratecraft.operators.panel import backtest, cross_validate, deal_folds, month_of
+from ratecraft.operators.panel import attach_panels, backtest, cross_validate, deal_folds, month_of
 from ratecraft.plans.store import TableStore
 
 WEEK = 604800
@@ -207,3 +207,11 @@ def test_jobs_run_over_whole_tables(spark, data_root, folder):
         assert r["rmse"] is None or r["lo"] < r["rmse"] < r["hi"]
     per_movie = stats_jobs.rating_bursts(spark, data_dir).groupBy("movie_id").agg(F.sum("n").alias("n"))
     assert per_movie.agg(F.sum("n")).first()[0] == stats_jobs.workspace(spark, data_dir).rated().where("week is not null").count()
+
+
+def test_effects_that_take_a_shuffle_are_attached_first(spark):
+    row = spark.createDataFrame([(0, 1, 2)], "panel int, movie_id bigint, user_id bigint")
+    table = lambda key: spark.createDataFrame([(0, key, [0.5])], "panel int, key bigint, eff array<double>")
+    attached = attach_panels(row, {"movie": (table(1), True), "user": (table(2), False)})
+    assert attached.columns[-2:] == ["_user", "_movie"]
+    assert attached.first()[-2:] == ([0.5], [0.5])
