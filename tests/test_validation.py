@@ -209,6 +209,12 @@ def test_jobs_run_over_whole_tables(spark, data_root, folder):
     assert per_movie.agg(F.sum("n")).first()[0] == stats_jobs.workspace(spark, data_dir).rated().where("week is not null").count()
 
 
+def test_dealing_folds_leaves_the_rows_where_they_are(spark, store):
+    rows = store.write(spark.createDataFrame(made_up_ratings(103, 1), SCHEMA).distinct(), "rows")
+    plan = deal_folds(rows, rows.columns, 5, 7)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
 def test_effects_that_take_a_shuffle_are_attached_first(spark):
     row = spark.createDataFrame([(0, 1, 2)], "panel int, movie_id bigint, user_id bigint")
     table = lambda key: spark.createDataFrame([(0, key, [0.5])], "panel int, key bigint, eff array<double>")
