@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.bootstrap import error_intervals
 from ratecraft.operators.bursts import rating_bursts, steady_stretches
-from ratecraft.operators.effects import ALL_TERMS, fit, predict
+from ratecraft.operators.effects import ALL_TERMS, fit, predict, with_effects
 from ratecraft.operators.evaluate import rmse_of
-from ratecraft.operators.next_terms import fit_next_terms, genre_sets, score_next_terms
+from ratecraft.operators.next_terms import _join_users, fit_next_terms, genre_sets, score_next_terms
 from ratecraft.operators.panel import attach_panels, backtest, cross_validate, deal_folds, month_of
 from ratecraft.plans.store import TableStore
 
@@ -221,3 +221,18 @@ def test_effects_that_take_a_shuffle_are_attached_first(spark):
     attached = attach_panels(row, {"movie": (table(1), True), "user": (table(2), False)})
     assert attached.columns[-2:] == ["_user", "_movie"]
     assert attached.first()[-2:] == ([0.5], [0.5])
+
+
+def test_drifts_join_rows_that_carry_user_effects_without_a_shuffle(spark, store):
+    rows = store.write(spark.createDataFrame(made_up_ratings(40, 5), SCHEMA), "rows")
+    model = fit(rows, ALL_TERMS, [1.0], store=store)
+    drifts = store.write(rows.select("user_id").distinct().withColumn("drift", F.lit(0.5)), "drifts")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        attached, _ = with_effects(model, rows, upto=2, start=1)
+        joined = _join_users(attached, drifts, "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 3
+        assert joined.where("drift = 0.5").count() == 40
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
