@@ -6,7 +6,7 @@ import pytest
 
 from ratecraft.operators.facts import merge_catalogue
 from ratecraft.sources.tables import MOVIES_SCHEMA
-from ratecraft.sources.lines import parse_movie_lines, parse_rating_lines
+from ratecraft.sources.lines import distinct_lines, parse_movie_lines, parse_rating_lines
 from ratecraft.sources.loader import LineLoader
 
 LINE_SCHEMA = "file string, line_no bigint, line string"
@@ -97,3 +97,11 @@ def test_merge_catalogue(spark):
     ]
     again = merge_catalogue(merged.drop("change"), delivered)
     assert {r["change"] for r in again.collect()} == {"same"}
+
+
+def test_lines_are_dealt_out_before_they_are_sorted(spark):
+    lines = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("a", 2, "y")], "file string, line_no long, line string")
+    found = distinct_lines(lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 1, "x"), ("a", 2, "y")]
