@@ -35,6 +35,8 @@ MIN_COUNT = 4
 SHARD_BYTES = 2 << 20
 # Texts remembered with their ids by one Python worker.
 CACHED_UNITS = 2_000_000
+# Pieces encoded in one call: a call's fixed cost is shared, and its text stays in the processor's cache.
+JOINED_UNITS = 300
 
 
 class Encoder:
@@ -52,6 +54,12 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
+        # Bytes of each id: vocabularies of this kind write every byte as one character.
+        tokens = self.tokenizer.get_vocab()
+        self.width = np.zeros(max(tokens.values(), default=0) + 1, np.int64)
+        self.width[list(tokens.values())] = [len(t) for t in tokens]
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.width[i] = len(token.content.encode())
         self._forget()
 
     def _forget(self) -> None:
@@ -59,13 +67,40 @@ class Encoder:
         self.place = np.zeros((0, 2), np.int64)  # where each piece's ids start in the pool, and how many they are
         self.pool = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, units: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        place = np.stack([len(self.pool) + np.cumsum(sizes) - sizes, sizes], axis=1)
+    def _learn(self, hashes: np.ndarray, units: list[bytes]) -> None:
+        ids, place = self._encoded(units)
+        place[:, 0] += len(self.pool)
         at = np.searchsorted(self.known, hashes)
         self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, place, axis=0)
-        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+        self.pool = np.concatenate([self.pool, ids])
+
+    def _encoded(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``units``, and where each unit's ids start and how many they are.
+
+        Units that start and end in ASCII are encoded many at once, as one text
+        that is always split between them: a unit that starts with a visible
+        character follows a line feed. Others are encoded alone, and so are all if
+        the tokenizer changes texts first, as ids then don't tell a unit's bytes.
+        """
+        plain = self.tokenizer.normalizer is None
+        together = np.array([plain and 32 < u[-1] < 127 and (u[0] == 10 or 32 <= u[0] < 127) for u in units], bool)
+        alone = [u for u, t in zip(units, together) if not t]
+        joined = [b"\n" + u if u[0] > 32 else u for u, t in zip(units, together) if t]
+        texts = alone + [b"".join(joined[i : i + JOINED_UNITS]) for i in range(0, len(joined), JOINED_UNITS)]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        place = np.zeros((len(units), 2), np.int64)
+        last = np.cumsum(sizes[: len(alone)])
+        place[~together] = np.stack([last - sizes[: len(alone)], sizes[: len(alone)]], axis=1)
+        if joined:
+            begin = int(sizes[: len(alone)].sum())
+            ends = np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined)))
+            last = begin + 1 + np.searchsorted(np.cumsum(self.width[ids[begin:]]), ends)
+            # A line feed put before a unit has an id of its own.
+            first = np.append(begin, last[:-1]) + np.array([u[0] > 32 for u, t in zip(units, together) if t])
+            place[together] = np.stack([first, last - first], axis=1)
+        return ids, place
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and how many belong to each."""
@@ -85,12 +120,14 @@ class Encoder:
         cut[-1] = False
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data)) if len(start) else start
-        hashes, where, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+        hashes, which = np.unique(span_hashes(data, start, end), return_inverse=True)
+        where = np.zeros(len(hashes), np.int64)
+        where[which] = np.arange(len(which))  # any of a piece's places
         if len(self.known) + len(hashes) > CACHED_UNITS:
             self._forget()
-        new = ~np.isin(hashes, self.known, assume_unique=True)
+        new = np.searchsorted(self.known, hashes) == np.searchsorted(self.known, hashes, "right")
         if new.any():
-            self._learn(hashes[new], [buffer[a:b].decode() for a, b in zip(start[where[new]].tolist(), end[where[new]].tolist())])
+            self._learn(hashes[new], [buffer[a:b] for a, b in zip(start[where[new]].tolist(), end[where[new]].tolist())])
         first, n = self.place[np.searchsorted(self.known, hashes)][which].T
         total = np.append(0, np.cumsum(n))
         out = self.pool[np.arange(total[-1]) + np.repeat(first - total[:-1], n)]
@@ -140,7 +177,7 @@ def compress(ids: np.ndarray, base: int, min_count: int = MIN_COUNT) -> Grammar:
         live[maybe[~open_]] = False
         open_[alike[within % 2 == 1]] = False
         maybe = maybe[open_]
-        found, which, count = np.unique((left[open_].astype(np.int64) << 32) | right[open_], return_inverse=True, return_counts=True)
+        found, which, count = _tally(left[open_], right[open_])
         often = (count >= min_count)[which]
         live[maybe[~often]] = False
         maybe, which = maybe[often], which[often]
@@ -166,6 +203,22 @@ def compress(ids: np.ndarray, base: int, min_count: int = MIN_COUNT) -> Grammar:
     return Grammar(s, base, pairs, lengths)
 
 
+def _tally(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs as ``left << 32 | right``, ascending; which of them each place holds; and how often each occurs."""
+    bits, place = int(right.max(initial=0)).bit_length(), len(left).bit_length()
+    if int(left.max(initial=0)).bit_length() + bits + place > 63:
+        return np.unique((left.astype(np.int64) << 32) | right, return_inverse=True, return_counts=True)
+    # Sorting numbers that carry their place is several times faster than sorting places by number.
+    packed = np.sort((((left.astype(np.int64) << bits) | right) << place) | np.arange(len(left)))
+    pairs = packed >> place
+    new = np.diff(pairs, prepend=-1) != 0
+    which = np.empty(len(left), np.int64)
+    which[packed & ((1 << place) - 1)] = np.cumsum(new) - 1
+    begins = np.flatnonzero(new)
+    found = pairs[begins]
+    return ((found >> bits) << 32) | (found & ((1 << bits) - 1)), which, np.diff(np.append(begins, len(left)))
+
+
 def _lengths(symbols: np.ndarray, base: int, lengths: np.ndarray) -> np.ndarray:
     return np.append(1, lengths)[np.maximum(symbols - base + 1, 0)]
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ratecraft.llm.token_store import Encoder, compress, expand, pack, read_tokens, stored_token_checksums, unpack, write_tokens
+from ratecraft.llm.token_store import Encoder, _tally, compress, expand, pack, read_tokens, stored_token_checksums, unpack, write_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
@@ -32,6 +32,31 @@ def test_pieces_encode_like_whole_texts(tokenizer):
             assert part.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_many_pieces_are_encoded_in_one_call(tokenizer):
+    class Counting:
+        """The tokenizer, which notes how many texts it is given."""
+
+        texts, normalizer = 0, None
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = Encoder(PATH)
+    encoder.tokenizer = Counting()
+    text = "".join(f"Word{i} x{i}é, <|endoftext|>{i}\nline{i}" for i in range(1000))
+    ids, _ = encoder.encode([text.encode()])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.tokenizer.texts < 50
+
+
+@pytest.mark.parametrize("top", [9, 1 << 17, (1 << 31) - 1])
+def test_pairs_are_tallied_at_any_size(top):
+    left, right = np.random.default_rng(4).integers(top - 9, top, (2, 500), np.int32, endpoint=True)
+    expected = np.unique((left.astype(np.int64) << 32) | right, return_inverse=True, return_counts=True)
+    assert all(np.array_equal(a, b) for a, b in zip(_tally(left, right), expected, strict=True))
+
+
 @pytest.mark.parametrize("ids", [[], [5], [1] * 1001, [1, 2] * 500 + [3], list(np.random.default_rng(1).integers(0, 9, 20_000))])
 def test_grammar_round_trip(ids):
     ids = np.array(ids, np.uint32)
